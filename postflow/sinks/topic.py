@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from postflow import schemas
 
-RECORD_COLUMNS = [f.name for f in schemas.TOPIC_RECORD.fields]
+# Output order of topic records: identity first, then payload and metadata.
+RECORD_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp", "timestampType", "headers"]
 
 
 def topic_records(

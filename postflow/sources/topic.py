@@ -23,7 +23,8 @@ def _names(topics: str | Sequence[str]) -> list[str]:
 
 def read_topic(spark: SparkSession, folder: str, topics: str | Sequence[str] = ("tweets",)) -> DataFrame:
     """Records of one topic or several (their union) from the topic archive."""
-    return read_table(spark, folder, "topic_log").where(F.col("topic").isin(_names(topics)))
+    records = read_table(spark, folder, "topic_log").where(F.col("topic").isin(_names(topics)))
+    return records.select("topic", "partition", "offset", "key", "value", "timestamp", "timestampType", "headers")
 
 
 def read_topic_stream(
