@@ -33,20 +33,25 @@ def _col(c: Column | str) -> Column:
 
 
 def created_at_parts(c: Column | str) -> dict[str, Column]:
-    """Year, month, day, hour, minute and second of a valid created_at, else NULLs."""
+    """Year, month, day, hour, minute and second of a valid created_at, else NULLs.
+
+    One full-pattern check decides validity; the fields then come from a
+    single split into runs of letters and digits, whose positions are fixed
+    for a valid value: weekday, month, day, H, M, S, 0000, year.
+    """
     c = _col(c)
     ok = c.rlike(_CREATED_AT)
+    runs = F.when(ok, F.regexp_extract_all(c, F.lit("[0-9]+|[A-Za-z]+"), 0))
 
-    def part(i: int) -> Column:
-        return F.when(ok, F.regexp_extract(c, _CREATED_AT, i))
+    def num(i: int) -> Column:
+        return runs[i].cast("int")
 
-    month = _month_number(F.lower(part(1)))
-    hour, minute, second = (part(i).cast("int") for i in (3, 4, 5))
+    hour, minute, second = num(3), num(4), num(5)
     in_range = (hour < 24) & (minute < 60) & (second < 60)
     return {
-        "year": F.when(in_range, part(6).cast("int")),
-        "month": month,
-        "day": part(2).cast("int"),
+        "year": F.when(in_range, num(7)),
+        "month": _month_number(F.lower(runs[1])),
+        "day": num(2),
         "hour": hour,
         "minute": minute,
         "second": second,

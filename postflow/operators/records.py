@@ -55,17 +55,18 @@ def parse_messages(records: DataFrame, carry: Sequence[str] = ("partition", "off
 
 
 def clean_messages(parsed: DataFrame, carry: Sequence[str] = ("partition", "offset")) -> DataFrame:
-    """Reformat the date and tokenise the message of parsed records (no drop)."""
-    return parsed.select(
-        *carry,
+    """Reformat the date and tokenise the message of parsed records (no drop).
+
+    Both are computed behind a generator, so a later filter on them cannot
+    be pushed below and evaluate the regular expressions a second time.
+    """
+    derived = F.struct(
         reformat_created_at("created_at").alias("created_at"),
-        "id",
-        "geo",
-        "coordinates",
-        "place",
-        "message",
         split_tokens("message").alias("cleaned_data"),
     )
+    return parsed.select(
+        *carry, "id", "geo", "coordinates", "place", "message", F.inline(F.array(derived))
+    ).select(*carry, "created_at", "id", "geo", "coordinates", "place", "message", "cleaned_data")
 
 
 def drop_null_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:

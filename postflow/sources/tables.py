@@ -11,12 +11,34 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    The per-row work of the jobs (JSON parsing, regular expressions) is CPU
+    bound, so a table stored as one small file would otherwise run in one
+    task. Large inputs already have many splits and pass through unchanged,
+    so this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+# Tables whose rows carry JSON text that every job parses and scans with
+# regular expressions.
+TEXT_TABLES = frozenset({"status_feed", "topic_log", "status_export"})
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Batch read of a table; known tables are read with their explicit schema."""
+    """Batch read of a table; known tables are read with their explicit schema
+    and text tables are spread over the cluster's cores when their scan has
+    fewer splits than that."""
     reader = spark.read
     if name in schemas.TABLES:
         reader = reader.schema(schemas.TABLES[name])
-    return reader.parquet(table_path(folder, name))
+    df = reader.parquet(table_path(folder, name))
+    return spread(df) if name in TEXT_TABLES else df
 
 
 def _as_glob(path: str) -> str:

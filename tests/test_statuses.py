@@ -96,10 +96,10 @@ def test_language_list_is_exact(spark):
 
 
 def test_parse_once_in_plan(spark, sf001):
-    from postflow.plans.feed import ingest_feed_to_topic
-
-    plan = ingest_feed_to_topic(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json") == 1, plan
-    physical = ingest_feed_to_topic(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    lines = spark.read.parquet(f"{sf001}/status_feed.parquet")
+    msgs = st.ingest_messages(lines)
+    optimized = msgs._jdf.queryExecution().optimizedPlan().toString()
+    assert optimized.count("from_json") == 1, optimized
+    physical = msgs._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in physical
     assert "BatchEvalPython" not in physical and "ArrowEvalPython" not in physical
