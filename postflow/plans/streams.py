@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postflow import schemas
 from postflow.functions.json import utc_date
 from postflow.operators import records as rec, statuses as st, search
 from postflow.sinks.bulk import FileBulkTransport
@@ -177,3 +178,102 @@ def topic_stream_from(
     now = spark.read.schema(stream.schema).parquet(topic_path).where(F.col("topic").isin(list(topics)))
     positioned = apply_start_position(spark, stream, now, checkpoint, start)
     runners.drain(positioned.select("topic", "partition", "offset"), out, checkpoint)
+
+
+def _merge_batches(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
+    """Rows written per batch id, keeping for each key the row of the latest batch."""
+    from postflow.operators.upserts import latest_per_key
+
+    rows = spark.read.parquet(path)
+    return latest_per_key(rows, key, ["batch"]).drop("batch")
+
+
+def dedup_statuses_stream(spark: SparkSession, feed_path: str, table: str, checkpoint: str) -> None:
+    """Redelivery filter as a stream: state per status id holds its first
+    line (smallest seq) and line count; each micro-batch writes the ids it
+    changed under its batch id."""
+    from postflow.operators.analytics import dedup_statuses
+
+    statuses = st.parse_statuses(read_status_feed_stream(spark, feed_path)).where(st.is_status())
+    agg = dedup_statuses(statuses)
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+
+    query = (
+        agg.writeStream.outputMode("update")
+        .foreachBatch(per_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_to_end(query)
+
+
+def dedup_feed_statuses_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the streaming redelivery filter over the feed; current row per id."""
+    table, ckpt = new_folder(spark, "dedup"), new_folder(spark, "dedup-ckpt")
+    dedup_statuses_stream(spark, table_path(folder, "status_feed"), table, ckpt)
+    return _merge_batches(spark, table, ["id"]).select("id", "seq", "raw", "dropped")
+
+
+def record_rate_stream(spark: SparkSession, topic_path: str, table: str, checkpoint: str, topics=None) -> None:
+    """Records and bytes per topic and minute as a monitoring stream. No
+    watermark: a late record still updates its minute, and state holds one
+    row per topic and minute."""
+    from postflow.operators.offsets import record_rate_per_minute
+
+    stream = read_topic_stream(spark, topic_path, topics or ("tweets", "custchannel"))
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+
+    query = (
+        record_rate_per_minute(stream).writeStream.outputMode("update")
+        .foreachBatch(per_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_to_end(query)
+
+
+def record_rate_from_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the rate stream over the topic and return the current counts."""
+    table, ckpt = new_folder(spark, "rates"), new_folder(spark, "rates-ckpt")
+    record_rate_stream(spark, table_path(folder, "topic_log"), table, ckpt, _all_topics(spark, folder))
+    return _merge_batches(spark, table, ["topic", "window_start"]).select("topic", "window_start", "records", "bytes")
+
+
+def dynamic_keyword_stream(
+    spark: SparkSession, feed_path: str, keywords_path: str, out: str, checkpoint: str
+) -> None:
+    """Match English statuses against the keyword table, re-read for every
+    micro-batch so keyword changes apply without a restart."""
+    from postflow.operators.keywords import match_active_keywords
+
+    english = st.with_created(st.parse_statuses(read_status_feed_stream(spark, feed_path))).where(
+        F.col("is_object") & (F.col("lang") == "en") & F.col("created").isNotNull()
+    )
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        table = spark.read.schema(schemas.TRACK_KEYWORD).parquet(keywords_path)
+        matched = match_active_keywords(batch, table, st.STATUS_TEXTS).select("seq", "keyword")
+        matched.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+
+    query = (
+        english.writeStream.foreachBatch(per_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    run_to_end(query)
+
+
+def dynamic_keyword_filter_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the keyword-matching stream over the feed with the folder's keyword table."""
+    out, ckpt = new_folder(spark, "keywords"), new_folder(spark, "keywords-ckpt")
+    dynamic_keyword_stream(
+        spark, table_path(folder, "status_feed"), table_path(folder, "track_keywords"), out, ckpt
+    )
+    return spark.read.parquet(out).select("seq", "keyword")
