@@ -35,23 +35,19 @@ def _col(c: Column | str) -> Column:
 def created_at_parts(c: Column | str) -> dict[str, Column]:
     """Year, month, day, hour, minute and second of a valid created_at, else NULLs.
 
-    One full-pattern check decides validity; the fields then come from a
-    single split into runs of letters and digits, whose positions are fixed
-    for a valid value: weekday, month, day, H, M, S, 0000, year.
+    One full-pattern check decides validity; a valid value is then split on
+    its single spaces (weekday, month, day, time, +0000, year) and its time
+    on colons. Plain splits are much cheaper than extracting regex groups.
     """
     c = _col(c)
-    ok = c.rlike(_CREATED_AT)
-    runs = F.when(ok, F.regexp_extract_all(c, F.lit("[0-9]+|[A-Za-z]+"), 0))
-
-    def num(i: int) -> Column:
-        return runs[i].cast("int")
-
-    hour, minute, second = num(3), num(4), num(5)
+    fields = F.when(c.rlike(_CREATED_AT), F.split(c, " "))
+    hms = F.split(fields[3], ":")
+    hour, minute, second = (hms[i].cast("int") for i in range(3))
     in_range = (hour < 24) & (minute < 60) & (second < 60)
     return {
-        "year": F.when(in_range, num(7)),
-        "month": _month_number(F.lower(runs[1])),
-        "day": num(2),
+        "year": F.when(in_range, fields[5].cast("int")),
+        "month": _month_number(F.lower(fields[1])),
+        "day": fields[2].cast("int"),
         "hour": hour,
         "minute": minute,
         "second": second,

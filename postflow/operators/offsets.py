@@ -100,36 +100,36 @@ def commit_regressions(commits: DataFrame) -> DataFrame:
 def partition_key_skew(records: DataFrame) -> DataFrame:
     """Records, bytes and key concentration per topic partition.
 
-    Keys are first counted per (topic, partition, key), which combines map
-    side, so a key holding a large share of all records costs one row per
-    task before the shuffle.
+    One scan, two aggregates: records are first counted per (topic,
+    partition, key), with NULL keys as one group, which combines map side,
+    so a key holding a large share of all records costs one row per task
+    before the shuffle. The per-key rows are then rolled up per partition.
     """
-    totals = records.groupBy("topic", "partition").agg(
-        F.count(F.lit(1)).alias("records"),
-        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).cast("bigint").alias("bytes"),
-        F.count_if(F.col("key").isNull()).alias("null_keys"),
+    per_key = records.groupBy("topic", "partition", "key").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).alias("b"),
     )
-    per_key = (
-        records.where(F.col("key").isNotNull())
-        .groupBy("topic", "partition", "key")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("hex", F.lower(F.hex("key")))
+    keyed = F.col("key").isNotNull()
+    hex_key = F.lower(F.hex("key"))
+    top = F.min_by(hex_key, F.when(keyed, F.struct(-F.col("n"), hex_key)))
+    rolled = per_key.groupBy("topic", "partition").agg(
+        F.sum("n").alias("records"),
+        F.sum("b").cast("bigint").alias("bytes"),
+        F.coalesce(F.sum(F.when(~keyed, F.col("n"))), F.lit(0)).alias("null_keys"),
+        F.count_if(keyed).alias("distinct_keys"),
+        top.alias("top_key"),
+        F.coalesce(F.max(F.when(keyed, F.col("n"))), F.lit(0)).alias("top_key_records"),
     )
-    keys = per_key.groupBy("topic", "partition").agg(
-        F.count(F.lit(1)).alias("distinct_keys"),
-        F.min_by("hex", F.struct(-F.col("n"), F.col("hex"))).alias("top_key"),
-        F.max("n").alias("top_key_records"),
-    )
-    return totals.join(keys, ["topic", "partition"], "left").select(
+    return rolled.select(
         "topic",
         "partition",
         "records",
         "bytes",
         "null_keys",
-        F.coalesce("distinct_keys", F.lit(0)).alias("distinct_keys"),
+        "distinct_keys",
         "top_key",
-        F.coalesce("top_key_records", F.lit(0)).alias("top_key_records"),
-        (F.coalesce("top_key_records", F.lit(0)) / F.col("records")).alias("top_key_share"),
+        "top_key_records",
+        (F.col("top_key_records") / F.col("records")).alias("top_key_share"),
     )
 
 

@@ -12,7 +12,6 @@ counting them.
 from __future__ import annotations
 
 import json
-import os
 import time
 import urllib.request
 import uuid
@@ -86,16 +85,30 @@ class HttpBulkTransport:
 
 class FileBulkTransport:
     """Writes each chunk as one bulk-request file under ``folder`` and accepts
-    every document; for loading later with the service's bulk tool."""
+    every document; for loading later with the service's bulk tool.
+
+    ``folder`` may be a local path or a URI of any filesystem pyarrow can
+    open from executors (``file:``, ``hdfs://``, ``s3://``).
+    """
 
     def __init__(self, folder: str):
-        self.folder = folder
+        self.folder = folder.rstrip("/")
+
+    def _filesystem(self):
+        from pyarrow import fs
+
+        target = self.folder
+        if target.startswith("file:"):
+            target = "/" + target[len("file:"):].lstrip("/")
+        if "://" in target:
+            return fs.FileSystem.from_uri(target)
+        return fs.LocalFileSystem(), target
 
     def send(self, rows: Sequence[dict]) -> list[ItemResult]:
-        os.makedirs(self.folder, exist_ok=True)
-        path = os.path.join(self.folder, f"bulk-{uuid.uuid4().hex}.ndjson")
-        with open(path, "wb") as fh:
-            fh.write(bulk_body(rows))
+        filesystem, base = self._filesystem()
+        filesystem.create_dir(base, recursive=True)
+        with filesystem.open_output_stream(f"{base}/bulk-{uuid.uuid4().hex}.ndjson") as out:
+            out.write(bulk_body(rows))
         return [ItemResult(201)] * len(rows)
 
 

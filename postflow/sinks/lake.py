@@ -59,5 +59,7 @@ def merge_into(
     current = spark.read.parquet(f"{table}/v={version}") if version > 0 else None
     merged = merge_latest(current, updates, key, order)
     out = f"{table}/v={version + 1}"
-    merged.write.mode("errorifexists").parquet(out)
+    # The new version's folder belongs to this merge alone, so a retried
+    # merge replaces a partial earlier attempt.
+    merged.write.mode("overwrite").parquet(out)
     return out
