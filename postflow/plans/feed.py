@@ -114,11 +114,16 @@ def ingest_backfill_range(
 
 def english_keyword_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned tokens of every English status about the tracked keywords."""
-    msgs = st.ingest_messages(read_status_feed(spark, folder))
+    msgs = st.ingest_messages(read_status_feed(spark, folder), carry=("seq",))
+    # Date and tokens are computed behind a generator so the null filter on
+    # the date cannot be pushed below and evaluate it twice.
+    derived = F.struct(
+        reformat_created_at("created_at").alias("created_text"), st.tokens_text("message").alias("tokens")
+    )
     return (
-        msgs.withColumn("created_at", reformat_created_at("created_at"))
-        .where(F.col("created_at").isNotNull())
-        .select("seq", "id", "created_at", "message", st.tokens_text("message").alias("tokens"))
+        msgs.select("seq", "id", "message", F.inline(F.array(derived)))
+        .where(F.col("created_text").isNotNull())
+        .select("seq", "id", F.col("created_text").alias("created_at"), "message", "tokens")
     )
 
 

@@ -134,3 +134,32 @@ def test_dead_letters_beside_lake_cover_every_record(spark, sf001):
     tweets = rec.of_topics(read_table(spark, sf001, "topic_log"), "tweets")
     assert kept.count() + dropped.count() == tweets.count()
     assert kept.union(dropped).distinct().count() == tweets.count()
+
+
+def test_console_echo_prints_every_row(spark, sf001):
+    from postflow.sinks.console import echo_to_console
+    from postflow.sinks.lake import run_to_end
+    from postflow.sources.topic import read_topic_stream
+
+    stream = read_topic_stream(spark, f"{sf001}/topic_log.parquet", "tweets")
+    decoded = rec.decode_envelope(stream).select("partition", "offset", "key", F.col("message").alias("value"))
+    n = rec.of_topics(read_table(spark, sf001, "topic_log"), "tweets").count()
+    query = run_to_end(echo_to_console(decoded, new_folder(spark, "t-console"), num_rows=n))
+    progress = query.recentProgress
+    # Input rows are counted at the source, before the topic filter.
+    assert sum(p["numInputRows"] for p in progress) == read_table(spark, sf001, "topic_log").count()
+    assert "Console" in progress[-1]["sink"]["description"]
+
+
+def test_foreach_row_calls_on_executors(spark, sf001):
+    from postflow.sinks.lake import run_to_end
+    from postflow.sources.topic import read_topic_stream
+
+    stream = read_topic_stream(spark, f"{sf001}/topic_log.parquet", "tweets")
+    seen = spark.sparkContext.accumulator(0)
+
+    def count_row(row):
+        seen.add(1)
+
+    run_to_end(runners.foreach_row(stream, count_row, new_folder(spark, "t-foreach")))
+    assert seen.value == rec.of_topics(read_table(spark, sf001, "topic_log"), "tweets").count()
