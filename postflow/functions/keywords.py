@@ -27,16 +27,23 @@ def keyword_pattern(keywords: Iterable[str]) -> str | None:
     return rf"(?:\A|[^{_WORD}])(?:{alternatives})(?:[^{_WORD}]|\z)"
 
 
+# Joins several texts into one; it is not a word character and never occurs
+# in a keyword, so word boundaries and matches stay within each text.
+TEXT_SEPARATOR = "\x01"
+
+
+def joined_lower(texts: Iterable[Column]) -> Column:
+    """The non-null texts, lower-cased and joined by TEXT_SEPARATOR."""
+    return F.lower(F.concat_ws(TEXT_SEPARATOR, *texts))
+
+
 def matches_keywords(texts: Iterable[Column], keywords: Iterable[str] = DEFAULT_KEYWORDS) -> Column:
     """True when some non-null text mentions a keyword as a whole word, ignoring case.
 
-    An empty keyword list matches every row.
+    The texts are matched as one joined string, one regex pass per row. An
+    empty keyword list matches every row.
     """
     pattern = keyword_pattern(keywords)
     if pattern is None:
         return F.lit(True)
-    hits = [F.coalesce(F.lower(t).rlike(pattern), F.lit(False)) for t in texts]
-    out = hits[0]
-    for h in hits[1:]:
-        out = out | h
-    return out
+    return F.coalesce(joined_lower(texts).rlike(pattern), F.lit(False))

@@ -57,7 +57,9 @@ def heavy_hitters(cleaned: DataFrame, support: float = 0.01) -> DataFrame:
     only the tokens above the threshold leave the aggregate.
     """
     counts = token_counts(cleaned)
-    total = cleaned.select(F.sum(F.size("cleaned_data"))).scalar()
+    # The total comes from the same per-token aggregate, so Spark reuses its
+    # shuffle instead of reading and cleaning the input a second time.
+    total = counts.select(F.sum("occurrences")).scalar()
     return counts.where(F.col("occurrences") >= total * F.lit(support)).select(
         "token", F.col("occurrences").cast("double").alias("estimate")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.functions.keywords import keyword_pattern
+from postflow.functions.keywords import joined_lower, keyword_pattern
 from postflow.operators.quality import strip_ws
 
 # Upper bound on tracked phrases kept on the driver and evaluated as one
@@ -38,15 +38,16 @@ def match_active_keywords(statuses: DataFrame, table: DataFrame, texts: list[str
     which are few and broadcast.
     """
     words = keyword_list(table)
-    lowered = [F.lower(F.col(t)) for t in texts]
-    mentions = []
-    for w in words:
-        pattern = keyword_pattern([w])
-        hit = F.lit(False)
-        for t in lowered:
-            hit = hit | F.coalesce(t.rlike(pattern), F.lit(False))
-        mentions.append(F.when(hit, F.lit(w)))
-    found = F.filter(F.array(*mentions), lambda x: x.isNotNull()) if mentions else F.array().cast("array<string>")
+    text = joined_lower([F.col(t) for t in texts])
+    # One combined pass first; only statuses mentioning some keyword are
+    # tested keyword by keyword.
+    any_hit = F.coalesce(text.rlike(keyword_pattern(words)), F.lit(False)) if words else F.lit(False)
+    mentions = [F.when(text.rlike(keyword_pattern([w])), F.lit(w)) for w in words]
+    found = (
+        F.when(any_hit, F.filter(F.array(*mentions), lambda x: x.isNotNull())).otherwise(F.array().cast("array<string>"))
+        if mentions
+        else F.array().cast("array<string>")
+    )
     exploded = statuses.select("*", F.explode(found).alias("keyword"))
     intervals = F.broadcast(normalized_keywords(table).withColumnRenamed("keyword", "_kw"))
     active = (

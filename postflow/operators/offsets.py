@@ -40,13 +40,14 @@ def offsets_for_time(records: DataFrame, t: dt.datetime | str) -> DataFrame:
 def replay_from_time(records: DataFrame, topic: str, t: dt.datetime | str) -> DataFrame:
     """Every record of ``topic`` at or after each partition's first offset for ``t``.
 
-    The per-partition start offsets are a tiny aggregate joined back by
-    partition; adaptive execution broadcasts it at run time.
+    The start offsets hold one row per topic partition, a size bounded by
+    the partition count, so they are broadcast: a hot partition then never
+    meets a shuffle join.
     """
     of_topic = records.where(F.col("topic") == topic)
     starts = offsets_for_time(of_topic, t).where(F.col("offset").isNotNull()).withColumnRenamed("offset", "_start")
     return (
-        of_topic.join(starts, ["topic", "partition"])
+        of_topic.join(F.broadcast(starts), ["topic", "partition"])
         .where(F.col("offset") >= F.col("_start"))
         .select("topic", "partition", "offset", "timestamp", "key", "value")
     )
@@ -63,11 +64,14 @@ def committed_offsets(commits: DataFrame) -> DataFrame:
 
 
 def consumer_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
-    """Offsets between each group's resume position and its partition's end."""
+    """Offsets between each group's resume position and its partition's end.
+
+    Partition ends hold one row per topic partition and are broadcast.
+    """
     bounds = offset_bounds(records).select("topic", "partition", "high")
     return (
         committed_offsets(commits)
-        .join(bounds, ["topic", "partition"], "left")
+        .join(F.broadcast(bounds), ["topic", "partition"], "left")
         .select(
             "group_id",
             "topic",
