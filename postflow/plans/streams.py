@@ -19,7 +19,7 @@ from postflow.sinks.bulk import FileBulkTransport
 from postflow.sinks.lake import append_stream, run_to_end
 from postflow.sinks.topic import RECORD_COLUMNS, read_archive, topic_records, write_topic as _write_topic
 from postflow.sources.feed import read_status_feed_stream
-from postflow.sources.tables import read_table, table_path
+from postflow.sources.tables import FILES_PER_BATCH, read_table, table_path
 from postflow.sources.topic import read_topic_stream
 from postflow.streaming import runners
 from postflow.streaming.positions import apply_start_position
@@ -28,7 +28,9 @@ from postflow.workspace import new_folder
 INGEST_COLUMNS = ["seq", "created_at", "message", "id", "geo", "coordinates", "place"]
 
 
-def ingest_stream(spark: SparkSession, feed_path: str, out: str, checkpoint: str, max_files: int | None = None) -> None:
+def ingest_stream(
+    spark: SparkSession, feed_path: str, out: str, checkpoint: str, max_files: int | None = FILES_PER_BATCH
+) -> None:
     """Ingest as a file stream: landed lines to topic messages in a file-backed
     topic archive (value is the UTF-8 JSON payload, key null)."""
     msgs = st.ingest_messages(read_status_feed_stream(spark, feed_path, max_files))
@@ -188,13 +190,15 @@ def _merge_batches(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
     return latest_per_key(rows, key, ["batch"]).drop("batch")
 
 
-def dedup_statuses_stream(spark: SparkSession, feed_path: str, table: str, checkpoint: str) -> None:
+def dedup_statuses_stream(
+    spark: SparkSession, feed_path: str, table: str, checkpoint: str, max_files: int | None = FILES_PER_BATCH
+) -> None:
     """Redelivery filter as a stream: state per status id holds its first
     line (smallest seq) and line count; each micro-batch writes the ids it
     changed under its batch id."""
     from postflow.operators.analytics import dedup_statuses
 
-    statuses = st.parse_statuses(read_status_feed_stream(spark, feed_path)).where(st.is_status())
+    statuses = st.parse_statuses(read_status_feed_stream(spark, feed_path, max_files)).where(st.is_status())
     agg = dedup_statuses(statuses)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:

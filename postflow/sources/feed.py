@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.sources.tables import read_table, stream_table
+from postflow.sources.tables import FILES_PER_BATCH, read_table, stream_table
 
 
 def read_status_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -13,7 +13,9 @@ def read_status_feed(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "status_feed")
 
 
-def read_status_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_status_feed_stream(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = FILES_PER_BATCH
+) -> DataFrame:
     """New landed files as a stream; ``path`` is a file or folder of feed Parquet."""
     return stream_table(spark, path, "status_feed", max_files_per_trigger)
 

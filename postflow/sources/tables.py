@@ -19,10 +19,13 @@ def spread(df: DataFrame) -> DataFrame:
     task. Large inputs already have many splits and pass through unchanged,
     so this never adds a shuffle at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as is.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 # Tables whose rows carry JSON text that every job parses and scans with
@@ -55,7 +58,15 @@ def _as_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def stream_table(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+# Files per micro-batch when a stream starts on a backlog, so the first batch
+# of a large landing folder is cut into bounded batches (available-now
+# triggers honour the limit too).
+FILES_PER_BATCH = 1000
+
+
+def stream_table(
+    spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = FILES_PER_BATCH
+) -> DataFrame:
     """Stream new Parquet files of a table as they land under ``path``."""
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:

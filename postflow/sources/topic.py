@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow import schemas
-from postflow.sources.tables import read_table, stream_table
+from postflow.sources.tables import FILES_PER_BATCH, read_table, stream_table
 
 
 def _names(topics: str | Sequence[str]) -> list[str]:
@@ -31,7 +31,7 @@ def read_topic_stream(
     spark: SparkSession,
     path: str,
     topics: str | Sequence[str] = ("tweets",),
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
     """Streaming records of the topics from an archive folder of Parquet files."""
     return stream_table(spark, path, "topic_log", max_files_per_trigger).where(F.col("topic").isin(_names(topics)))
@@ -42,14 +42,22 @@ def kafka_stream(
     bootstrap_servers: str,
     topics: str | Sequence[str],
     starting_offsets: str = "latest",
+    max_offsets_per_trigger: int | None = 10_000_000,
 ) -> DataFrame:
-    """Subscribe to broker topics (needs the Kafka connector on the classpath)."""
-    return (
+    """Subscribe to broker topics (needs the Kafka connector on the classpath).
+
+    ``max_offsets_per_trigger`` bounds each micro-batch when a backlog exists.
+    """
+    reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", ",".join(_names(topics)))
         .option("startingOffsets", starting_offsets)
         .option("includeHeaders", "true")
-        .load()
+    )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    return (
+        reader.load()
         .select(*[f.name for f in schemas.TOPIC_RECORD.fields])
     )

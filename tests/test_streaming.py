@@ -163,3 +163,20 @@ def test_foreach_row_calls_on_executors(spark, sf001):
 
     run_to_end(runners.foreach_row(stream, count_row, new_folder(spark, "t-foreach")))
     assert seen.value == rec.of_topics(read_table(spark, sf001, "topic_log"), "tweets").count()
+
+
+def test_many_micro_batches_equal_batch(spark, sf001):
+    landing = new_folder(spark, "t-landing-files")
+    read_table(spark, sf001, "status_feed").repartition(5).write.parquet(landing)
+
+    out, ckpt = new_folder(spark, "t-mb-ingest"), new_folder(spark, "t-mb-ingest-ckpt")
+    streams.ingest_stream(spark, landing, out, ckpt, max_files=1)
+    cols = streams.INGEST_COLUMNS
+    assert _keys(spark.read.parquet(out), cols) == _keys(feed.ingest_feed_to_topic(spark, sf001), cols)
+
+    table, ckpt2 = new_folder(spark, "t-mb-dedup"), new_folder(spark, "t-mb-dedup-ckpt")
+    streams.dedup_statuses_stream(spark, landing, table, ckpt2, max_files=1)
+    batches = spark.read.parquet(table).select("batch").distinct().count()
+    assert batches >= 2
+    merged = streams._merge_batches(spark, table, ["id"]).select("id", "seq", "raw", "dropped")
+    assert _keys(merged, merged.columns) == _keys(feed.dedup_feed_statuses(spark, sf001), merged.columns)
