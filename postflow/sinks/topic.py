@@ -49,7 +49,8 @@ def kafka_available(spark) -> bool:
     try:
         spark.read.format("kafka").load()
     except Exception as err:
-        return "DATA_SOURCE_NOT_FOUND" not in str(err)
+        text = str(err)
+        return "DATA_SOURCE_NOT_FOUND" not in text and "Failed to find data source" not in text
     return True
 
 
@@ -57,6 +58,8 @@ def write_topic(records: DataFrame, archive: str | None = None, bootstrap_server
     """Batch publish: to the broker when servers are given, and to a Parquet
     archive partitioned by topic when ``archive`` is given."""
     if bootstrap_servers:
+        if not kafka_available(records.sparkSession):
+            raise RuntimeError("the Kafka connector is not on the classpath; publish to an archive instead")
         (
             records.select("topic", "key", "value", "partition", "headers")
             .write.format("kafka")

@@ -126,18 +126,8 @@ def bulk_index_stream(
     run_to_end(query)
 
 
-def read_batches(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """Everything written per batch id under ``path``."""
-    reader = spark.read if schema is None else spark.read.schema(schema)
-    return reader.parquet(path).drop("batch")
-
-
 def count_stored_indexed(spark: SparkSession, outcomes_path: str) -> DataFrame:
     """Indexed and failed counts from stored outcomes."""
     from postflow.operators.search import count_indexed
 
     return count_indexed(spark.read.parquet(outcomes_path))
-
-
-def with_literal(df: DataFrame, name: str, value) -> DataFrame:
-    return df.withColumn(name, F.lit(value))

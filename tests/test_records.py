@@ -3,7 +3,6 @@
 import json
 import struct
 
-from pyspark.sql import functions as F
 
 from postflow import schemas
 from postflow.operators import records as rec

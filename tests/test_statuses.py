@@ -2,7 +2,6 @@
 
 import json
 
-from pyspark.sql import functions as F
 
 from postflow.operators import statuses as st
 

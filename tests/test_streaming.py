@@ -180,3 +180,28 @@ def test_many_micro_batches_equal_batch(spark, sf001):
     assert batches >= 2
     merged = streams._merge_batches(spark, table, ["id"]).select("id", "seq", "raw", "dropped")
     assert _keys(merged, merged.columns) == _keys(feed.dedup_feed_statuses(spark, sf001), merged.columns)
+
+
+def test_landing_text_reader_batch_and_stream(spark, tmp_path):
+    from postflow.sources.feed import read_landing_text
+
+    landing = tmp_path / "landing" / "dt=2026-03-01" / "hour=00"
+    landing.mkdir(parents=True)
+    # Made-up landed lines: a status, an empty line, a cut-off object.
+    (landing / "feed-000.jsonl").write_text('{"id":1,"lang":"en"}\n\n{"id":\n')
+    batch = read_landing_text(spark, str(tmp_path / "landing" / "*" / "*"))
+    assert sorted(r.raw for r in batch.collect()) == ["", '{"id":', '{"id":1,"lang":"en"}']
+    assert all(r.file_name.endswith("feed-000.jsonl") for r in batch.collect())
+    out = new_folder(spark, "t-text")
+    stream = read_landing_text(spark, str(tmp_path / "landing" / "*" / "*"), stream=True)
+    runners.drain(stream, out, new_folder(spark, "t-text-ckpt"))
+    assert spark.read.parquet(out).count() == 3
+
+
+def test_publishing_to_a_broker_needs_the_connector(spark, sf001):
+    from postflow.sinks.topic import kafka_available, write_topic
+
+    if kafka_available(spark):
+        pytest.skip("Kafka connector installed")
+    with pytest.raises(RuntimeError, match="Kafka connector"):
+        write_topic(read_table(spark, sf001, "topic_log").limit(1), bootstrap_servers="localhost:9092")
