@@ -185,3 +185,6 @@ l AS (
   FROM pm WHERE {created_instant('created_at')} IS NOT NULL
 )
 SELECT day, list_sort(list(latency)) AS latencies FROM l GROUP BY day"""
+
+CONSOLE_ECHO = """SELECT partition, "offset", try(decode(key)) AS key, try(decode(value)) AS value
+FROM topic_log WHERE topic = 'tweets'"""

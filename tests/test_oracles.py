@@ -3,7 +3,18 @@
 import pytest
 
 from compare import compare
-from postflow.plans import deliveries, deliveries_sql, feed, feed_sql, search, search_sql, topic, topic_sql
+from postflow.plans import (
+    deliveries,
+    deliveries_sql,
+    feed,
+    feed_sql,
+    search,
+    search_sql,
+    streams,
+    streams_sql,
+    topic,
+    topic_sql,
+)
 
 JSON_COLUMNS = {"geo", "coordinates", "place", "_source", "doc"}
 
@@ -63,6 +74,17 @@ CASES = [
     (search.build_bulk_actions, search_sql.BUILD_BULK_ACTIONS),
     (search.index_topic_to_search, search_sql.INDEX_TOPIC_TO_SEARCH),
     (search.index_with_document_ids, search_sql.INDEX_WITH_DOCUMENT_IDS),
+    (topic.console_echo_rows, topic_sql.CONSOLE_ECHO),
+    (streams.read_status_feed_as_stream, streams_sql.READ_STATUS_FEED),
+    (streams.append_lake_table, streams_sql.APPEND_LAKE_TABLE),
+    (streams.stream_drain, streams_sql.STREAM_DRAIN),
+    (streams.stream_callback, streams_sql.STREAM_CALLBACK),
+    (streams.ingest_feed_stream, feed_sql.INGEST_FEED_TO_TOPIC),
+    (streams.clean_topic_stream, topic_sql.CLEAN_TOPIC_TO_LAKE),
+    (streams.index_topic_stream, search_sql.INDEX_TOPIC_TO_SEARCH),
+    (streams.dedup_feed_statuses_stream, feed_sql.DEDUP_FEED_STATUSES),
+    (streams.record_rate_from_stream, topic_sql.RECORD_RATE_PER_MINUTE),
+    (streams.dynamic_keyword_filter_stream, feed_sql.DYNAMIC_KEYWORD_FILTER),
 ]
 
 
