@@ -88,3 +88,64 @@ def test_build_bulk_actions_without_type(spark, sf001):
     df = search_jobs.build_bulk_actions(spark, sf001, index="archive", doc_type=None)
     row = df.first()
     assert row._index == "archive" and row._type is None and row._op_type == "index"
+
+
+def test_bulk_body_lines():
+    from postflow.sinks.bulk import bulk_body
+
+    rows = [
+        {"_op_type": "index", "_index": "tweets", "_type": "doc", "_source": '{"a":1}'},
+        {"_op_type": "index", "_index": "tweets", "_type": None, "_id": "tweets:3:7", "_source": "[1]"},
+    ]
+    lines = bulk_body(rows).decode("utf-8").split("\n")
+    assert json.loads(lines[0]) == {"index": {"_index": "tweets", "_type": "doc"}}
+    assert lines[1] == '{"a":1}'
+    assert json.loads(lines[2]) == {"index": {"_index": "tweets", "_id": "tweets:3:7"}}
+    assert lines[3] == "[1]" and lines[4] == ""
+
+
+def test_http_transport_reads_item_statuses(monkeypatch):
+    import io
+    import urllib.request
+
+    from postflow.sinks.bulk import HttpBulkTransport
+
+    # A made-up bulk reply: one created item, one throttled item.
+    reply = {
+        "items": [
+            {"index": {"status": 201}},
+            {"index": {"status": 429, "error": {"type": "es_rejected_execution_exception"}}},
+        ]
+    }
+    sent = {}
+
+    class Reply(io.BytesIO):
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *exc):
+            return False
+
+    def fake_urlopen(req, timeout):
+        sent["url"], sent["body"] = req.full_url, req.data
+        return Reply(json.dumps(reply).encode())
+
+    monkeypatch.setattr(urllib.request, "urlopen", fake_urlopen)
+    rows = [{"_op_type": "index", "_index": "t", "_source": "{}"}] * 2
+    out = HttpBulkTransport("http://search.invalid:9200/").send(rows)
+    assert sent["url"] == "http://search.invalid:9200/_bulk"
+    assert [(r.ok, r.status) for r in out] == [(True, 201), (False, 429)]
+    assert "es_rejected_execution_exception" in out[1].error
+
+
+def test_http_transport_reports_connection_errors_as_retryable(monkeypatch):
+    import urllib.request
+
+    from postflow.sinks.bulk import RETRYABLE, HttpBulkTransport
+
+    def refuse(req, timeout):
+        raise ConnectionRefusedError("refused")
+
+    monkeypatch.setattr(urllib.request, "urlopen", refuse)
+    out = HttpBulkTransport("http://search.invalid:9200").send([{"_index": "t", "_source": "{}"}])
+    assert out[0].status in RETRYABLE and not out[0].ok
