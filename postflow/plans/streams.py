@@ -111,16 +111,11 @@ def append_lake_table(spark: SparkSession, folder: str) -> DataFrame:
 def archive_topic_records(spark: SparkSession, folder: str) -> DataFrame:
     """Stream topic records into files partitioned by topic and record date."""
     out, ckpt = new_folder(spark, "topic-archive"), new_folder(spark, "topic-archive-ckpt")
-    stream = read_topic_stream(spark, table_path(folder, "topic_log"), _all_topics(spark, folder))
+    stream = read_topic_stream(spark, table_path(folder, "topic_log"), topics=None)
     run_to_end(append_stream(stream.withColumn("day", utc_date("timestamp")), out, ckpt, partition_by=["topic", "day"]))
     return spark.read.parquet(out).select(*RECORD_COLUMNS, "day")
 
 
-def _all_topics(spark: SparkSession, folder: str) -> list[str]:
-    # The set of topic names is tiny (one per topic), so it is fetched once.
-    return [r.topic for r in read_table(spark, folder, "topic_log").select("topic").distinct().collect() if r.topic]
-
-
 def write_topic(spark: SparkSession, folder: str, bootstrap_servers: str | None = None) -> DataFrame:
     """Republish every record to '<topic>_copy' and read back the archive."""
     log = read_table(spark, folder, "topic_log")
@@ -227,7 +222,7 @@ def record_rate_stream(spark: SparkSession, topic_path: str, table: str, checkpo
     row per topic and minute."""
     from postflow.operators.offsets import record_rate_per_minute
 
-    stream = read_topic_stream(spark, topic_path, topics or ("tweets", "custchannel"))
+    stream = read_topic_stream(spark, topic_path, topics)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
@@ -245,7 +240,7 @@ def record_rate_stream(spark: SparkSession, topic_path: str, table: str, checkpo
 def record_rate_from_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Run the rate stream over the topic and return the current counts."""
     table, ckpt = new_folder(spark, "rates"), new_folder(spark, "rates-ckpt")
-    record_rate_stream(spark, table_path(folder, "topic_log"), table, ckpt, _all_topics(spark, folder))
+    record_rate_stream(spark, table_path(folder, "topic_log"), table, ckpt)
     return _merge_batches(spark, table, ["topic", "window_start"]).select("topic", "window_start", "records", "bytes")
 
 

@@ -30,11 +30,13 @@ def read_topic(spark: SparkSession, folder: str, topics: str | Sequence[str] = (
 def read_topic_stream(
     spark: SparkSession,
     path: str,
-    topics: str | Sequence[str] = ("tweets",),
+    topics: str | Sequence[str] | None = ("tweets",),
     max_files_per_trigger: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
-    """Streaming records of the topics from an archive folder of Parquet files."""
-    return stream_table(spark, path, "topic_log", max_files_per_trigger).where(F.col("topic").isin(_names(topics)))
+    """Streaming records of the topics (all topics for None) from an archive
+    folder of Parquet files."""
+    stream = stream_table(spark, path, "topic_log", max_files_per_trigger)
+    return stream if topics is None else stream.where(F.col("topic").isin(_names(topics)))
 
 
 def kafka_stream(
