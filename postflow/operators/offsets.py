@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
+from postflow.functions.json import utc_date
+
 
 def offset_bounds(records: DataFrame) -> DataFrame:
     """Low (smallest offset) and high (largest offset + 1) per topic partition."""
@@ -84,15 +86,30 @@ def consumer_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def commit_regressions(commits: DataFrame) -> DataFrame:
-    """Commits whose offset is below the commit just before them."""
-    w = Window.partitionBy("group_id", "topic", "partition").orderBy("committed_at", "offset")
+    """Commits whose offset is below the commit just before them.
+
+    Commits are ordered per group and partition by (committed_at, offset).
+    The previous commit is found within each UTC day, so one busy partition's
+    history is split into day-sized window groups; the first commit of a day
+    takes the last commit of the group's previous day from a per-day table.
+    """
+    keys = ["group_id", "topic", "partition"]
+    order = F.struct("committed_at", "offset")
+    dated = commits.withColumn("_day", utc_date("committed_at"))
+    in_day = Window.partitionBy(*keys, "_day").orderBy("committed_at", "offset")
+    ranked = dated.withColumn("_prev", F.lag("offset").over(in_day)).withColumn(
+        "_first", F.row_number().over(in_day) == 1
+    )
+    last_of_day = dated.groupBy(*keys, "_day").agg(F.max_by("offset", order).alias("_last"))
+    by_day = Window.partitionBy(*keys).orderBy("_day")
+    carried = last_of_day.withColumn("_carry", F.lag("_last").over(by_day)).drop("_last")
+    previous = F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_prev"))
     return (
-        commits.withColumn("previous_offset", F.lag("offset").over(w))
+        ranked.join(carried, [*keys, "_day"], "left")
+        .withColumn("previous_offset", previous)
         .where(F.col("offset") < F.col("previous_offset"))
         .select(
-            "group_id",
-            "topic",
-            "partition",
+            *keys,
             "committed_at",
             "offset",
             "previous_offset",

@@ -85,3 +85,26 @@ def test_clean_keeps_empty_message_with_empty_tokens(spark):
     assert cleaned == {0: [], 1: ["rt", "bob", "tesla", "up"]}
     reasons = {r.offset: r.reason for r in rec.dead_letter_messages(df).collect()}
     assert reasons == {2: "bad_date", 3: "bad_json", 4: "null_value"}
+
+
+def test_commit_regressions_across_days(spark):
+    from postflow.operators.offsets import commit_regressions
+
+    # Made-up commits of one group and partition over three days, including
+    # a restart across midnight and a repeated position.
+    rows = [
+        ("g", "tweets", 0, 10, "2026-03-01 10:00:00"),
+        ("g", "tweets", 0, 20, "2026-03-01 23:59:00"),
+        ("g", "tweets", 0, 15, "2026-03-02 00:01:00"),
+        ("g", "tweets", 0, 15, "2026-03-02 00:02:00"),
+        ("g", "tweets", 0, 30, "2026-03-02 12:00:00"),
+        ("g", "tweets", 0, 5, "2026-03-04 08:00:00"),
+        ("g", "tweets", 0, 4, "2026-03-04 08:00:00"),
+        ("h", "tweets", 0, 1, "2026-03-04 09:00:00"),
+    ]
+    df = spark.createDataFrame(rows, "group_id string, topic string, partition int, offset long, ts string").selectExpr(
+        "group_id", "topic", "partition", "offset", "to_timestamp(concat(ts, '+0000'), 'yyyy-MM-dd HH:mm:ssZ') AS committed_at"
+    )
+    got = sorted((r.offset, r.previous_offset, r.moved_back) for r in commit_regressions(df).collect())
+    # Equal times order by offset, so 4 follows 30 and 5 follows 4.
+    assert got == [(4, 30, 26), (15, 20, 5)]
