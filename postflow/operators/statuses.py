@@ -17,27 +17,6 @@ from postflow.functions.keywords import DEFAULT_KEYWORDS, matches_keywords
 from postflow.functions.text import split_tokens, strip_commas
 from postflow.operators.parsing import parse_json_once
 
-# Columns that parse_statuses adds to each line.
-STATUS_COLUMNS = [
-    "is_object",
-    "keys",
-    "created_at",
-    "lang",
-    "text",
-    "truncated",
-    "ext_full_text",
-    "rt_present",
-    "rt_ext_full_text",
-    "rt_quoted_present",
-    "rt_quoted_ext_full_text",
-    "id",
-    "geo",
-    "coordinates",
-    "place",
-    "user_id",
-]
-
-
 def parse_statuses(lines: DataFrame, raw: str = "raw") -> DataFrame:
     """Parse each raw line once into the flat fields the jobs read.
 

@@ -84,15 +84,11 @@ def test_callback_sees_every_record_and_stops_on_error(spark, sf001):
 
 
 def test_index_stream_sends_each_record_once(spark, sf001):
-    outcomes, ckpt, sent = (new_folder(spark, p) for p in ("t-out", "t-idx-ckpt", "t-sent"))
-    from postflow.sources.topic import read_topic_stream
-
-    stream = read_topic_stream(spark, f"{sf001}/topic_log.parquet", "tweets")
+    outcomes, ckpt = new_folder(spark, "t-out"), new_folder(spark, "t-idx-ckpt")
     transport = FileBulkTransport(new_folder(spark, "t-bulk"))
-    from postflow.operators.search import topic_actions
-
-    runners.bulk_index_stream(stream, topic_actions, transport, outcomes, ckpt, sent_path=sent)
-    runners.bulk_index_stream(stream, topic_actions, transport, outcomes, ckpt, sent_path=sent)
+    path = f"{sf001}/topic_log.parquet"
+    streams.index_stream(spark, path, outcomes, ckpt, transport)
+    streams.index_stream(spark, path, outcomes, ckpt, transport)
     stored = spark.read.parquet(outcomes)
     want = search.index_topic_to_search(spark, sf001)
     assert stored.count() == want.count() == stored.select("partition", "offset").distinct().count()
@@ -100,6 +96,18 @@ def test_index_stream_sends_each_record_once(spark, sf001):
     assert counts.indexed == want.count() and counts.failed == 0
 
 
+def test_kafka_source_needs_the_connector(spark):
+    from pyspark.errors import AnalysisException
+
+    from postflow.sinks.topic import kafka_available
+    from postflow.sources.topic import kafka_stream
+
+    if kafka_available(spark):
+        pytest.skip("Kafka connector installed")
+    with pytest.raises(AnalysisException, match="kafka"):
+        kafka_stream(spark, "localhost:9092", ["tweets", "custchannel"])
+
+
 def test_append_lake_table_partitions_by_landing_date(spark, sf001):
     df = streams.append_lake_table(spark, sf001)
     assert df.count() == read_table(spark, sf001, "status_feed").count()
