@@ -111,3 +111,68 @@ def run_dashboard_refresh(spark: SparkSession, lake: str, day: str, transport, o
     """Daily refresh: one day's cleaned rows from the lake table into the index."""
     actions = dashboard_actions(spark.read.parquet(lake), day)
     return _load(actions, transport, ["partition", "offset"], outcomes_path)
+
+
+def run_route_by_region(
+    spark: SparkSession, feed_path: str, archive: str | None = None, bootstrap_servers: str | None = None
+) -> dict[str, int]:
+    """Publish each ingested message to 'tweets_<country code>' (or 'tweets')
+    and return how many were published."""
+    msgs = st.ingest_messages(_feed(spark, feed_path))
+    code = F.try_variant_get(F.try_parse_json("place"), "$.country_code", "string")
+    topic = F.when(F.coalesce(code, F.lit("")) != "", F.concat(F.lit("tweets_"), F.lower(code))).otherwise("tweets")
+    records = topic_records(msgs, topic, value=rec.encode_json(msgs))
+    obs = Observation("routed")
+    observed = records.observe(obs, F.count(F.lit(1)).alias("messages"))
+    write_topic(observed, archive, bootstrap_servers)
+    return {"messages": obs.get["messages"]}
+
+
+def landing_dates_glob(landing_root: str, first: str, last: str) -> str:
+    """A path glob matching only the ``dt=YYYY-MM-DD`` landing folders of a date range."""
+    import datetime as dt
+
+    start, end = dt.date.fromisoformat(first), dt.date.fromisoformat(last)
+    days = [(start + dt.timedelta(days=i)).isoformat() for i in range((end - start).days + 1)]
+    return f"{landing_root.rstrip('/')}/dt={{{','.join(days)}}}/*"
+
+
+def run_ingest_backfill(
+    spark: SparkSession,
+    landing_root: str,
+    first: str,
+    last: str,
+    archive: str | None = None,
+    bootstrap_servers: str | None = None,
+) -> dict[str, int]:
+    """Re-run ingest over landed JSON-lines files of a date range, reading only
+    the range's ``dt=`` folders, and publish the kept statuses."""
+    from postflow.sources.feed import read_landing_text
+
+    lines = read_landing_text(spark, landing_dates_glob(landing_root, first, last))
+    labelled = st.with_ingest_outcome(lines)
+    obs = Observation("backfill_outcomes")
+    observed = labelled.observe(obs, *[F.count_if(F.col("outcome") == o).alias(o) for o in INGEST_OUTCOMES])
+    msgs = st.project_message(observed.where(F.col("outcome") == "kept"), carry=("file_name",))
+    write_topic(topic_records(msgs, "tweets", value=rec.encode_json(msgs)), archive, bootstrap_servers)
+    return dict(obs.get)
+
+
+def upsert_cleaned(spark: SparkSession, topic_path: str, table: str, version: int) -> str:
+    """Merge the cleaned tweets records into a lake table keyed by status id
+    (newest record timestamp wins); returns the new version's folder."""
+    from postflow.sinks.lake import merge_into
+
+    records = spark.read.schema(schemas.TOPIC_RECORD).parquet(topic_path)
+    cleaned = rec.clean_records(records, ("partition", "offset", "timestamp")).where(F.col("id").isNotNull())
+    return merge_into(spark, table, version, cleaned, ["id"], ["timestamp", "partition", "offset"])
+
+
+def upsert_users(spark: SparkSession, topic_path: str, table: str, version: int) -> str:
+    """Merge registered users into a table keyed by trimmed, lower-cased email."""
+    from postflow.operators.quality import strip_ws, users_from_topic
+    from postflow.sinks.lake import merge_into
+
+    records = spark.read.schema(schemas.TOPIC_RECORD).parquet(topic_path)
+    users = users_from_topic(records).withColumn("email", F.lower(strip_ws("email"))).where(F.col("email").isNotNull())
+    return merge_into(spark, table, version, users, ["email"], ["timestamp", "partition", "offset"])

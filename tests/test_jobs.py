@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from postflow.plans import feed, jobs, search, streams, topic
 from postflow.sinks.bulk import FileBulkTransport, ItemResult
 from postflow.sinks.topic import read_archive
+from postflow.sources.tables import read_table
 from postflow.workspace import new_folder
 
 
@@ -73,3 +74,46 @@ def test_dynamic_keyword_stream_equals_batch(spark, sf001):
     streams.dynamic_keyword_stream(spark, f"{sf001}/status_feed.parquet", f"{sf001}/track_keywords.parquet", out, ckpt)
     got = spark.read.parquet(out).select("seq", "keyword")
     assert _sorted(got) == _sorted(feed.dynamic_keyword_filter(spark, sf001))
+
+
+def test_route_by_region_publishes_to_computed_topics(spark, sf001):
+    archive = new_folder(spark, "t-route")
+    counts = jobs.run_route_by_region(spark, f"{sf001}/status_feed.parquet", archive=archive)
+    routed = feed.route_topic_by_region(spark, sf001)
+    assert counts == {"messages": routed.count()}
+    got = {r.topic: r["count"] for r in read_archive(spark, archive).groupBy("topic").count().collect()}
+    assert got == {r.topic: r["count"] for r in routed.groupBy("topic").count().collect()}
+
+
+def test_backfill_reads_only_the_range_folders(spark, sf001, tmp_path):
+    landing = str(tmp_path / "landing")
+    lines = read_table(spark, sf001, "status_feed")
+    (
+        # Rebuild the landing layout from each line's landing file name.
+        lines.withColumn("dt", F.regexp_extract("file_name", r"dt=([0-9-]+)", 1))
+        .select("raw", "dt")
+        .write.partitionBy("dt")
+        .text(landing)
+    )
+    archive = new_folder(spark, "t-backfill")
+    counts = jobs.run_ingest_backfill(spark, landing, "2026-03-10", "2026-03-12", archive=archive)
+    want = feed.ingest_backfill_range(spark, sf001)
+    assert counts["kept"] == want.count()
+    published = read_archive(spark, archive).select(
+        F.from_json(F.col("value").cast("string"), "created_at string, message string, id long").alias("m")
+    )
+    assert _sorted(published.select("m.*")) == _sorted(want, ["created_at", "message", "id"])
+
+
+def test_upserts_are_idempotent_and_match_queries(spark, sf001):
+    path = f"{sf001}/topic_log.parquet"
+    table = new_folder(spark, "t-upsert")
+    v1 = jobs.upsert_cleaned(spark, path, table, 0)
+    v2 = jobs.upsert_cleaned(spark, path, table, 1)
+    cols = ["partition", "offset", "created_at", "id", "message"]
+    first, second = spark.read.parquet(v1), spark.read.parquet(v2)
+    assert _sorted(first, cols) == _sorted(second, cols) == _sorted(topic.upsert_cleaned_by_id(spark, sf001), cols)
+    users = new_folder(spark, "t-users-upsert")
+    u1 = jobs.upsert_users(spark, path, users, 0)
+    ucols = ["email", "partition", "offset", "name"]
+    assert _sorted(spark.read.parquet(u1), ucols) == _sorted(topic.upsert_users_by_email(spark, sf001), ucols)
