@@ -11,17 +11,30 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
+# Scan split counts per (application, path): planning a scan to count its
+# splits costs a few hundred milliseconds, so each table is counted once per
+# session.
+_SPLITS: dict[tuple[str, str], int] = {}
+
+
+def spread(df: DataFrame, key: str | None = None) -> DataFrame:
     """Spread a scan that yields fewer splits than the cluster has cores.
 
     The per-row work of the jobs (JSON parsing, regular expressions) is CPU
     bound, so a table stored as one small file would otherwise run in one
     task. Large inputs already have many splits and pass through unchanged,
-    so this never adds a shuffle at scale.
+    so this never adds a shuffle at scale. ``key`` (the table path) lets the
+    split count be remembered for the session.
     """
     try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
+        sc = df.sparkSession.sparkContext
+        cores = sc.defaultParallelism
+        memo = (sc.applicationId, key) if key else None
+        splits = _SPLITS.get(memo) if memo else None
+        if splits is None:
+            splits = df.rdd.getNumPartitions()
+            if memo:
+                _SPLITS[memo] = splits
     except Exception:
         # Sessions without RDD access (Spark Connect) keep the scan as is.
         return df
@@ -40,8 +53,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     reader = spark.read
     if name in schemas.TABLES:
         reader = reader.schema(schemas.TABLES[name])
-    df = reader.parquet(table_path(folder, name))
-    return spread(df) if name in TEXT_TABLES else df
+    path = table_path(folder, name)
+    df = reader.parquet(path)
+    return spread(df, path) if name in TEXT_TABLES else df
 
 
 def _as_glob(path: str) -> str:
