@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from postflow.functions.keywords import joined_lower, keyword_pattern
 from postflow.operators.quality import strip_ws
 
-# Upper bound on tracked phrases kept on the driver and evaluated as one
+# Upper bound on tracked phrases kept on the Spark driver and evaluated as one
 # expression per phrase; the streaming API that feeds the job accepts 400.
 MAX_KEYWORDS = 400
 
