@@ -186,7 +186,12 @@ def _merge_batches(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
 
 
 def dedup_statuses_stream(
-    spark: SparkSession, feed_path: str, table: str, checkpoint: str, max_files: int | None = FILES_PER_BATCH
+    spark: SparkSession,
+    feed_path: str,
+    table: str,
+    checkpoint: str,
+    max_files: int | None = FILES_PER_BATCH,
+    state_partitions: int | None = None,
 ) -> None:
     """Redelivery filter as a stream: state per status id holds its first
     line (smallest seq) and line count; each micro-batch writes the ids it
@@ -199,14 +204,13 @@ def dedup_statuses_stream(
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
-    query = (
+    writer = (
         agg.writeStream.outputMode("update")
         .foreachBatch(per_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
-    run_to_end(query)
+    run_to_end(runners.start_stateful(writer, spark, state_partitions))
 
 
 def dedup_feed_statuses_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,7 +220,14 @@ def dedup_feed_statuses_stream(spark: SparkSession, folder: str) -> DataFrame:
     return _merge_batches(spark, table, ["id"]).select("id", "seq", "raw", "dropped")
 
 
-def record_rate_stream(spark: SparkSession, topic_path: str, table: str, checkpoint: str, topics=None) -> None:
+def record_rate_stream(
+    spark: SparkSession,
+    topic_path: str,
+    table: str,
+    checkpoint: str,
+    topics=None,
+    state_partitions: int | None = None,
+) -> None:
     """Records and bytes per topic and minute as a monitoring stream. No
     watermark: a late record still updates its minute, and state holds one
     row per topic and minute."""
@@ -227,14 +238,13 @@ def record_rate_stream(spark: SparkSession, topic_path: str, table: str, checkpo
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
-    query = (
+    writer = (
         record_rate_per_minute(stream).writeStream.outputMode("update")
         .foreachBatch(per_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
-    run_to_end(query)
+    run_to_end(runners.start_stateful(writer, spark, state_partitions))
 
 
 def record_rate_from_stream(spark: SparkSession, folder: str) -> DataFrame:
