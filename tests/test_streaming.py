@@ -213,3 +213,15 @@ def test_publishing_to_a_broker_needs_the_connector(spark, sf001):
         pytest.skip("Kafka connector installed")
     with pytest.raises(RuntimeError, match="Kafka connector"):
         write_topic(read_table(spark, sf001, "topic_log").limit(1), bootstrap_servers="localhost:9092")
+
+
+def test_stateful_stream_partitions_and_session_setting(spark, sf001):
+    import os
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    table, ckpt = new_folder(spark, "t-rate-parts"), new_folder(spark, "t-rate-parts-ckpt")
+    streams.record_rate_stream(spark, f"{sf001}/topic_log.parquet", table, ckpt, state_partitions=3)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+    local = ckpt[len("file:"):] if ckpt.startswith("file:") else ckpt
+    parts = [d for d in os.listdir(os.path.join(local, "state", "0")) if d.isdigit()]
+    assert sorted(parts) == ["0", "1", "2"]
