@@ -11,10 +11,12 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postflow import schemas
 from postflow.functions.json import utc_date
 from postflow.operators import records as rec, statuses as st, search
+from postflow.plans import feed
 from postflow.sinks.bulk import FileBulkTransport
 from postflow.sinks.lake import append_stream, run_to_end
 from postflow.sinks.topic import RECORD_COLUMNS, read_archive, topic_records, write_topic as _write_topic
@@ -42,12 +44,36 @@ def ingest_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Run the ingest stream over the landed feed and return what it published."""
     out, ckpt = new_folder(spark, "ingest-out"), new_folder(spark, "ingest-ckpt")
     ingest_stream(spark, table_path(folder, "status_feed"), out, ckpt)
-    return spark.read.parquet(out).select(*INGEST_COLUMNS)
+    return runners.read_sink(spark, out, feed.ingest_feed_to_topic(spark, folder).schema).select(*INGEST_COLUMNS)
 
 
 CLEAN_OUT = ["partition", "offset", *rec.CLEAN_COLUMNS]
 
 
+def _schema_of(transform, spark: SparkSession, folder: str) -> T.StructType:
+    """Schema of a transform's output over the topic table (no job runs)."""
+    return transform(read_table(spark, folder, "topic_log")).schema
+
+
+# Schemas of the per-batch outputs of the stateful streams.
+_DEDUP_SCHEMA = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("seq", T.LongType()),
+        T.StructField("raw", T.StringType()),
+        T.StructField("dropped", T.LongType()),
+    ]
+)
+_RATE_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("records", T.LongType()),
+        T.StructField("bytes", T.LongType()),
+    ]
+)
+
+
 def clean_stream(
     spark: SparkSession,
     topic_path: str,
@@ -70,7 +96,7 @@ def clean_topic_stream(spark: SparkSession, folder: str, start: str = "earliest"
     """Run the clean stream over the topic and return the lake table."""
     lake, ckpt = new_folder(spark, "clean-lake"), new_folder(spark, "clean-ckpt")
     clean_stream(spark, table_path(folder, "topic_log"), lake, ckpt, start)
-    return spark.read.parquet(lake).select(*CLEAN_OUT)
+    return runners.read_sink(spark, lake, _schema_of(rec.clean_records, spark, folder)).select(*CLEAN_OUT)
 
 
 def users_stream(spark: SparkSession, topic_path: str, table: str, checkpoint: str) -> None:
@@ -95,7 +121,10 @@ def index_topic_stream(spark: SparkSession, folder: str, transport=None) -> Data
     stream = read_topic_stream(spark, table_path(folder, "topic_log"), "tweets")
     transport = transport or FileBulkTransport(new_folder(spark, "index-bulk"))
     runners.bulk_index_stream(stream, search.topic_actions, transport, outcomes, ckpt, sent_path=sent)
-    return spark.read.parquet(sent).select("partition", "offset", "key", "_op_type", "_index", "_type", "_source")
+    schema = search.topic_actions(read_table(spark, folder, "topic_log")).schema
+    return runners.read_sink(spark, sent, schema).select(
+        "partition", "offset", "key", "_op_type", "_index", "_type", "_source"
+    )
 
 
 def append_lake_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,15 +134,16 @@ def append_lake_table(spark: SparkSession, folder: str) -> DataFrame:
         "landed_date", utc_date("landed_at")
     )
     run_to_end(append_stream(stream, out, ckpt, partition_by=["landed_date"]))
-    return spark.read.parquet(out).select("seq", "landed_at", "file_name", "raw", "landed_date")
+    return runners.read_sink(spark, out, stream.schema).select("seq", "landed_at", "file_name", "raw", "landed_date")
 
 
 def archive_topic_records(spark: SparkSession, folder: str) -> DataFrame:
     """Stream topic records into files partitioned by topic and record date."""
     out, ckpt = new_folder(spark, "topic-archive"), new_folder(spark, "topic-archive-ckpt")
     stream = read_topic_stream(spark, table_path(folder, "topic_log"), topics=None)
-    run_to_end(append_stream(stream.withColumn("day", utc_date("timestamp")), out, ckpt, partition_by=["topic", "day"]))
-    return spark.read.parquet(out).select(*RECORD_COLUMNS, "day")
+    dated = stream.withColumn("day", utc_date("timestamp"))
+    run_to_end(append_stream(dated, out, ckpt, partition_by=["topic", "day"]))
+    return runners.read_sink(spark, out, dated.schema).select(*RECORD_COLUMNS, "day")
 
 
 def write_topic(spark: SparkSession, folder: str, bootstrap_servers: str | None = None) -> DataFrame:
@@ -138,8 +168,9 @@ def write_topic(spark: SparkSession, folder: str, bootstrap_servers: str | None
 def read_status_feed_as_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Landed lines read as a stream of files, returned as what the stream saw."""
     out, ckpt = new_folder(spark, "feed-read"), new_folder(spark, "feed-read-ckpt")
-    runners.drain(read_status_feed_stream(spark, table_path(folder, "status_feed")), out, ckpt)
-    return spark.read.parquet(out).select("seq", "landed_at", "file_name", "raw")
+    stream = read_status_feed_stream(spark, table_path(folder, "status_feed"))
+    runners.drain(stream, out, ckpt)
+    return runners.read_sink(spark, out, stream.schema).select("seq", "landed_at", "file_name", "raw")
 
 
 def stream_drain(spark: SparkSession, folder: str, topic: str = "tweets", cap: int | None = None) -> DataFrame:
@@ -148,8 +179,9 @@ def stream_drain(spark: SparkSession, folder: str, topic: str = "tweets", cap: i
         log = read_table(spark, folder, "topic_log").where(F.col("topic") == topic)
         return runners.capped(log, cap).select("partition", "offset", "key", "value")
     out, ckpt = new_folder(spark, "drain"), new_folder(spark, "drain-ckpt")
-    runners.drain(read_topic_stream(spark, table_path(folder, "topic_log"), topic), out, ckpt)
-    return spark.read.parquet(out).select("partition", "offset", "key", "value")
+    stream = read_topic_stream(spark, table_path(folder, "topic_log"), topic)
+    runners.drain(stream, out, ckpt)
+    return runners.read_sink(spark, out, stream.schema).select("partition", "offset", "key", "value")
 
 
 def _ignore(value, partition, offset) -> None:
@@ -164,7 +196,7 @@ def stream_callback(
     calls, ckpt = new_folder(spark, "calls"), new_folder(spark, "calls-ckpt")
     stream = read_topic_stream(spark, table_path(folder, "topic_log"), "tweets")
     runners.callback_stream(spark, stream, fn, calls, ckpt)
-    return spark.read.schema(runners.CALL_SCHEMA).parquet(calls).select("partition", "offset", "value").distinct()
+    return runners.read_sink(spark, calls, runners.CALL_SCHEMA).select("partition", "offset", "value").distinct()
 
 
 def topic_stream_from(
@@ -177,11 +209,11 @@ def topic_stream_from(
     runners.drain(positioned.select("topic", "partition", "offset"), out, checkpoint)
 
 
-def _merge_batches(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
+def _merge_batches(spark: SparkSession, path: str, key: list[str], schema: T.StructType) -> DataFrame:
     """Rows written per batch id, keeping for each key the row of the latest batch."""
     from postflow.operators.upserts import latest_per_key
 
-    rows = spark.read.parquet(path)
+    rows = runners.read_sink(spark, path, T.StructType([*schema.fields, T.StructField("batch", T.LongType())]))
     return latest_per_key(rows, key, ["batch"]).drop("batch")
 
 
@@ -217,7 +249,7 @@ def dedup_feed_statuses_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Run the streaming redelivery filter over the feed; current row per id."""
     table, ckpt = new_folder(spark, "dedup"), new_folder(spark, "dedup-ckpt")
     dedup_statuses_stream(spark, table_path(folder, "status_feed"), table, ckpt)
-    return _merge_batches(spark, table, ["id"]).select("id", "seq", "raw", "dropped")
+    return _merge_batches(spark, table, ["id"], _DEDUP_SCHEMA).select("id", "seq", "raw", "dropped")
 
 
 def record_rate_stream(
@@ -251,7 +283,9 @@ def record_rate_from_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Run the rate stream over the topic and return the current counts."""
     table, ckpt = new_folder(spark, "rates"), new_folder(spark, "rates-ckpt")
     record_rate_stream(spark, table_path(folder, "topic_log"), table, ckpt)
-    return _merge_batches(spark, table, ["topic", "window_start"]).select("topic", "window_start", "records", "bytes")
+    return _merge_batches(spark, table, ["topic", "window_start"], _RATE_SCHEMA).select(
+        "topic", "window_start", "records", "bytes"
+    )
 
 
 def dynamic_keyword_stream(
@@ -285,4 +319,5 @@ def dynamic_keyword_filter_stream(spark: SparkSession, folder: str) -> DataFrame
     dynamic_keyword_stream(
         spark, table_path(folder, "status_feed"), table_path(folder, "track_keywords"), out, ckpt
     )
-    return spark.read.parquet(out).select("seq", "keyword")
+    schema = T.StructType([T.StructField("seq", T.LongType()), T.StructField("keyword", T.StringType())])
+    return runners.read_sink(spark, out, schema).select("seq", "keyword")

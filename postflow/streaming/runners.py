@@ -126,6 +126,17 @@ def bulk_index_stream(
     run_to_end(query)
 
 
+def read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """What a stream wrote under ``path``, with an explicit schema; empty when
+    the stream wrote nothing (an empty sink cannot have its schema inferred)."""
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
 def count_stored_indexed(spark: SparkSession, outcomes_path: str) -> DataFrame:
     """Indexed and failed counts from stored outcomes."""
     from postflow.operators.search import count_indexed

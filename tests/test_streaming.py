@@ -225,3 +225,23 @@ def test_stateful_stream_partitions_and_session_setting(spark, sf001):
     local = ckpt[len("file:"):] if ckpt.startswith("file:") else ckpt
     parts = [d for d in os.listdir(os.path.join(local, "state", "0")) if d.isdigit()]
     assert sorted(parts) == ["0", "1", "2"]
+
+
+def test_streams_over_empty_input_return_empty_results(spark, sf001, tmp_path):
+    empty = str(tmp_path / "empty")
+    for name in ("status_feed", "topic_log", "track_keywords"):
+        read_table(spark, sf001, name).limit(0).write.parquet(f"{empty}/{name}.parquet")
+    for job in (
+        streams.ingest_feed_stream,
+        streams.clean_topic_stream,
+        streams.append_lake_table,
+        streams.stream_drain,
+        streams.stream_callback,
+        streams.dedup_feed_statuses_stream,
+        streams.record_rate_from_stream,
+        streams.dynamic_keyword_filter_stream,
+        streams.read_status_feed_as_stream,
+        streams.archive_topic_records,
+        streams.index_topic_stream,
+    ):
+        assert job(spark, empty).count() == 0, job.__name__
