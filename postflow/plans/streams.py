@@ -245,11 +245,17 @@ def dedup_statuses_stream(
     run_to_end(runners.start_stateful(writer, spark, state_partitions))
 
 
+def read_dedup_table(spark: SparkSession, table: str) -> DataFrame:
+    """Current first line and redelivery count per status id, from the
+    per-batch updates the redelivery stream wrote under ``table``."""
+    return _merge_batches(spark, table, ["id"], _DEDUP_SCHEMA).select("id", "seq", "raw", "dropped")
+
+
 def dedup_feed_statuses_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Run the streaming redelivery filter over the feed; current row per id."""
     table, ckpt = new_folder(spark, "dedup"), new_folder(spark, "dedup-ckpt")
     dedup_statuses_stream(spark, table_path(folder, "status_feed"), table, ckpt)
-    return _merge_batches(spark, table, ["id"], _DEDUP_SCHEMA).select("id", "seq", "raw", "dropped")
+    return read_dedup_table(spark, table)
 
 
 def record_rate_stream(

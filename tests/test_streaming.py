@@ -186,7 +186,7 @@ def test_many_micro_batches_equal_batch(spark, sf001):
     streams.dedup_statuses_stream(spark, landing, table, ckpt2, max_files=1)
     batches = spark.read.parquet(table).select("batch").distinct().count()
     assert batches >= 2
-    merged = streams._merge_batches(spark, table, ["id"]).select("id", "seq", "raw", "dropped")
+    merged = streams.read_dedup_table(spark, table)
     assert _keys(merged, merged.columns) == _keys(feed.dedup_feed_statuses(spark, sf001), merged.columns)
 
 
