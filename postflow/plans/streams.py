@@ -327,3 +327,53 @@ def dynamic_keyword_filter_stream(spark: SparkSession, folder: str) -> DataFrame
     )
     schema = T.StructType([T.StructField("seq", T.LongType()), T.StructField("keyword", T.StringType())])
     return runners.read_sink(spark, out, schema).select("seq", "keyword")
+
+
+_VALUE_DEDUP_SCHEMA = T.StructType(
+    [
+        T.StructField("_digest", T.StringType()),
+        T.StructField("_len", T.IntegerType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("offset", T.LongType()),
+        T.StructField("timestamp", T.TimestampType()),
+        T.StructField("value", T.BinaryType()),
+        T.StructField("copies", T.LongType()),
+    ]
+)
+
+
+def dedup_values_stream(
+    spark: SparkSession,
+    topic_path: str,
+    table: str,
+    checkpoint: str,
+    max_files: int | None = FILES_PER_BATCH,
+    state_partitions: int | None = None,
+) -> None:
+    """Re-sent value filter as a stream: state per value digest holds the
+    earliest copy and the copy count; each micro-batch writes the digests it
+    changed under its batch id."""
+    stream = read_topic_stream(spark, topic_path, "tweets", max_files).where(F.col("value").isNotNull())
+    first = F.struct("timestamp", "partition", "offset")
+    agg = stream.groupBy(F.sha2("value", 256).alias("_digest"), F.octet_length("value").alias("_len")).agg(
+        F.min_by(F.struct("partition", "offset", "timestamp", "value"), first).alias("r"),
+        F.count(F.lit(1)).alias("copies"),
+    ).select("_digest", "_len", "r.partition", "r.offset", "r.timestamp", "r.value", "copies")
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+
+    writer = (
+        agg.writeStream.outputMode("update")
+        .foreachBatch(per_batch)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+    )
+    run_to_end(runners.start_stateful(writer, spark, state_partitions))
+
+
+def read_value_dedup_table(spark: SparkSession, table: str) -> DataFrame:
+    """Earliest copy and copy count per distinct value, from the per-batch
+    updates the re-sent value stream wrote under ``table``."""
+    merged = _merge_batches(spark, table, ["_digest", "_len"], _VALUE_DEDUP_SCHEMA)
+    return merged.select("partition", "offset", "timestamp", "value", "copies")

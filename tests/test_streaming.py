@@ -245,3 +245,13 @@ def test_streams_over_empty_input_return_empty_results(spark, sf001, tmp_path):
         streams.index_topic_stream,
     ):
         assert job(spark, empty).count() == 0, job.__name__
+
+
+def test_value_dedup_stream_equals_batch(spark, sf001):
+    landing = new_folder(spark, "t-topic-files")
+    read_table(spark, sf001, "topic_log").repartition(4).write.parquet(landing)
+    table, ckpt = new_folder(spark, "t-vdedup"), new_folder(spark, "t-vdedup-ckpt")
+    streams.dedup_values_stream(spark, landing, table, ckpt, max_files=1)
+    got = streams.read_value_dedup_table(spark, table)
+    cols = ["partition", "offset", "timestamp", "value", "copies"]
+    assert _keys(got, cols) == _keys(topic.dedup_topic_messages(spark, sf001), cols)
