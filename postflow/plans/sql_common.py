@@ -42,6 +42,7 @@ def created_instant(c: str) -> str:
 
 
 def tokens(m: str) -> str:
+    """SQL for the token list of message column ``m``."""
     return TOKENS.replace("{m}", m)
 
 
@@ -51,6 +52,7 @@ def json_text(j: str, path: str) -> str:
 
 
 def json_bigint(j: str, path: str) -> str:
+    """SQL for an integer at ``path`` as BIGINT, NULL when absent or not an integer."""
     return f"CASE WHEN json_type({j}, '{path}') IN ('BIGINT', 'UBIGINT') THEN try_cast({j}->>'{path}' AS BIGINT) END"
 
 

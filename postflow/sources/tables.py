@@ -8,6 +8,7 @@ from postflow import schemas
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of table ``name`` stored as ``<folder>/<name>.parquet``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

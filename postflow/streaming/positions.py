@@ -31,6 +31,7 @@ def has_progress(spark: SparkSession, checkpoint: str) -> bool:
 
 
 def start_positions_path(checkpoint: str) -> str:
+    """Where the partition ends saved at a first 'latest' start are kept."""
     return checkpoint.rstrip("/") + ".start"
 
 

@@ -56,6 +56,7 @@ def _calling(fn: Callable[[str | None, int, int], object]):
 
 
 def decoded_values(records: DataFrame) -> DataFrame:
+    """Tweets records as partition, offset and the value decoded as UTF-8."""
     return of_topics(records, "tweets").select("partition", "offset", decode_utf8("value").alias("value"))
 
 
