@@ -148,22 +148,26 @@ def pack(
 
         def rows(sequences: Iterator[list]) -> Iterator[pa.RecordBatch]:
             nonlocal number
-            out = []
+            out, tokens = [], []
             for sequence in sequences:
                 offset = 0
                 for owner, start, length in sequence:
                     doc_id, ids = waiting[owner]
                     own = ids[start : start + length]
-                    row = (doc_id, start, length, zlib.crc32(own), len(ids), number, offset)
-                    out.append((*row, own.astype(np.int32)) if with_ids else row)
+                    out.append((doc_id, start, length, zlib.crc32(own), len(ids), number, offset))
+                    tokens.append(own)
                     offset += length
                 number += 1
             if out:
-                columns = [pa.array(list(x), kind) for x, kind in zip(zip(*out), kinds, strict=True)]
+                columns = [pa.array(x, kind) for x, kind in zip(zip(*out, strict=True), kinds, strict=True)]
+                if with_ids:
+                    ends = np.cumsum([0, *map(len, tokens)])
+                    joined = pa.array(np.concatenate(tokens).view(np.int32))
+                    columns.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), joined))
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
         for batch in batches:
-            kinds = [batch["doc_id"].type, *[pa.int64()] * 6, *[pa.list_(pa.int32())] * with_ids]
+            kinds = [batch["doc_id"].type, *[pa.int64()] * 6]
             for first in range(0, len(batch), _POOL):
                 part = batch.slice(first, _POOL)
                 open_owners = {owner for owner, _, _ in packer._open.held}

@@ -7,7 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postflow.llm import decontamination, packing, quality_rules, simhash
+from postflow.llm import (
+    decontamination,
+    html_extraction,
+    line_dedup,
+    packing,
+    quality_rules,
+    simhash,
+)
 from postflow.sources.tables import read_table
 
 
@@ -51,3 +58,14 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens in sequences of at most 2,048."""
     docs = read_table(spark, folder, "documents")
     return packing.pack(docs, os.environ["TOKENIZER_DIR"], with_ids=False)
+
+
+def site_boilerplate_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that its source repeats."""
+    cleaned = line_dedup.without_boilerplate(read_table(spark, folder, "documents"))
+    return cleaned.select("row.doc_id", "row.source", "text", "n_removed")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return html_extraction.extract(read_table(spark, folder, "pages"))
