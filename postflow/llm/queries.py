@@ -14,6 +14,7 @@ from postflow.llm import (
     packing,
     quality_rules,
     simhash,
+    substring_dedup,
 )
 from postflow.sources.tables import read_table
 
@@ -69,3 +70,13 @@ def site_boilerplate_removed(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return html_extraction.extract(read_table(spark, folder, "pages"))
+
+
+def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes seen earlier."""
+    return substring_dedup.without_repeated_bytes(read_table(spark, folder, "documents"), with_text=False)
+
+
+def repeated_words_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without runs of 20 words seen earlier."""
+    return substring_dedup.without_repeated_words(read_table(spark, folder, "documents"), with_text=False)
