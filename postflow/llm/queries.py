@@ -11,6 +11,7 @@ from postflow.llm import (
     decontamination,
     html_extraction,
     line_dedup,
+    lm_scoring,
     packing,
     quality_rules,
     simhash,
@@ -80,3 +81,8 @@ def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_words_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without runs of 20 words seen earlier."""
     return substring_dedup.without_repeated_words(read_table(spark, folder, "documents"), with_text=False)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely a language model of the other documents finds each document."""
+    return lm_scoring.score(read_table(spark, folder, "documents"))

@@ -33,15 +33,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postflow.llm import packed
 from postflow.llm import text as T
-from postflow.llm.hashing import RunHashes, mix, sliding_min
+from postflow.llm.hashing import RunHashes, sliding_min
 
 _PHRASE = np.dtype([("phrase", "<u8"), ("trigger", "<u4"), ("doc", "<i8"), ("start", "<u4"), ("n", "<u2")])
 _SPAN = np.dtype([("doc", "<i8"), ("start", "<u4"), ("n", "<u4")])
 _SUFFIX = np.dtype([("hash", "<u8"), ("doc", "<i8"), ("start", "<u4")])
 _PHRASES, _SPANS, _OPEN, _SUFFIXES, _TEXTS = range(5)
-_DTYPES = {_PHRASES: _PHRASE, _SPANS: _SPAN, _OPEN: _SPAN, _SUFFIXES: _SUFFIX}
-_NO_ID = np.iinfo(np.int64).min
 _LOW = np.uint64(0xFFFFFFFF)
 
 #: (bytes of a block, text offsets) -> (code of every symbol, first symbol of each text).
@@ -59,41 +58,6 @@ class Repeats:
     trigger: int
 
 
-def _deal(kind: int, records: np.ndarray, parts: np.ndarray) -> Iterator[tuple[int, int, bytes]]:
-    """Rows of packed records by partition, stored byte by byte so that they compress."""
-    order = np.argsort(parts, kind="stable")
-    records, parts = records[order], parts[order]
-    used, starts = np.unique(parts, return_index=True)
-    for part, own in zip(used.tolist(), np.split(records, starts[1:]), strict=True):
-        yield part, kind, own.view(np.uint8).reshape(len(own), -1).T.tobytes()
-
-
-def _unpack(kind: int, blobs: list[bytes]) -> np.ndarray:
-    dtype = _DTYPES[kind]
-    parts = [np.frombuffer(b, np.uint8).reshape(dtype.itemsize, -1).T.copy().view(dtype).ravel() for b in blobs]
-    return np.concatenate(parts) if parts else np.zeros(0, dtype)
-
-
-def _by_doc(records: np.ndarray, n_parts: int) -> np.ndarray:
-    return (mix(records["doc"].view(np.uint64)) % np.uint64(n_parts)).astype(np.int64)
-
-
-def _rows(rows: Iterator[tuple[int, int, bytes]]) -> Iterator[pa.RecordBatch]:
-    for part, kind, blob in rows:
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([part], pa.int32()), pa.array([kind], pa.int32()), pa.array([blob], pa.binary())],
-            names=["part", "kind", "packed"],
-        )
-
-
-def _gathered(batches: Iterator[pa.RecordBatch]) -> dict[int, list[bytes]]:
-    found: dict[int, list[bytes]] = {kind: [] for kind in range(5)}
-    for batch in batches:
-        for kind, blob in zip(batch["kind"].to_pylist(), batch["packed"].to_pylist(), strict=True):
-            found[kind].append(blob)
-    return found
-
-
 def _later(records: np.ndarray, *keys: str) -> tuple[np.ndarray, np.ndarray]:
     """(sorted records, which of them have an earlier one with equal keys)."""
     records = records[np.lexsort((records["start"], records["doc"], records[keys[0]]))]
@@ -151,40 +115,36 @@ def phrases(rule: Repeats, ids: np.ndarray, data: np.ndarray, offsets: np.ndarra
     out["phrase"] = hashes.of(start, last + rule.window)
     out["trigger"] = triggers[chosen[begin]] >> np.uint64(32)
     out["doc"], out["start"], out["n"] = ids[text_of], start - first[text_of], last - start + 1
-    return out[out["doc"] != _NO_ID]
-
-
-def _ids(batch: pa.RecordBatch) -> np.ndarray:
-    return batch["doc_id"].fill_null(_NO_ID).to_numpy()
+    return out[out["doc"] != packed.NO_ID]
 
 
 def _parse(rule: Repeats, n_parts: int) -> Callable:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = _ids(batch)
+            ids = packed.ids(batch)
             found = [phrases(rule, ids[a:b], data, offsets) for a, b, data, offsets in T.blocks(batch["text"])]
             if not found:
                 continue
             own, later = _later(np.concatenate(found), "phrase", "trigger")
             known = _as_spans(own[later])
-            yield from _rows(_deal(_SPANS, known, _by_doc(known, n_parts)))
+            yield from packed.rows(packed.deal(_SPANS, known, packed.part_of(known["doc"], n_parts)))
             first = own[~later]
-            yield from _rows(_deal(_PHRASES, first, first["trigger"].astype(np.int64) % n_parts))
+            yield from packed.rows(packed.deal(_PHRASES, first, first["trigger"].astype(np.int64) % n_parts))
 
     return parse
 
 
 def _look_up(n_parts: int) -> Callable:
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = _gathered(batches)
-        own, later = _later(_unpack(_PHRASES, found[_PHRASES]), "phrase", "trigger")
-        spans = _as_spans(np.concatenate((_unpack(_SPANS, found[_SPANS]), _as_spans(own[later]))))
-        yield from _rows(_deal(_SPANS, spans, _by_doc(spans, n_parts)))
+        found = packed.gathered(batches)
+        own, later = _later(packed.unpack(_PHRASE, found[_PHRASES]), "phrase", "trigger")
+        spans = _as_spans(np.concatenate((packed.unpack(_SPAN, found[_SPANS]), _as_spans(own[later]))))
+        yield from packed.rows(packed.deal(_SPANS, spans, packed.part_of(spans["doc"], n_parts)))
         first = own[~later]
         _, which, times = np.unique(first["trigger"], return_inverse=True, return_counts=True)
         edges = first[times[which] > 1]
         edges = _as_spans(edges)
-        yield from _rows(_deal(_OPEN, edges, _by_doc(edges, n_parts)))
+        yield from packed.rows(packed.deal(_OPEN, edges, packed.part_of(edges["doc"], n_parts)))
 
     return look_up
 
@@ -192,15 +152,15 @@ def _look_up(n_parts: int) -> Callable:
 def _send_texts(n_parts: int) -> Callable:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = _ids(batch)
-            parts = (mix(ids.view(np.uint64)) % np.uint64(n_parts)).astype(np.int64)
+            ids = packed.ids(batch)
+            parts = packed.part_of(ids, n_parts)
             order = np.argsort(parts, kind="stable")
             used, starts = np.unique(parts[order], return_index=True)
             for part, own in zip(used.tolist(), np.split(order, starts[1:]), strict=True):
                 for a, b, data, offsets in T.blocks(batch["text"].take(pa.array(own))):
                     head = np.concatenate(([b - a], ids[own[a:b]], offsets)).astype(np.int64)
-                    packed = head.tobytes() + pa.compress(data.tobytes(), "zstd", asbytes=True)
-                    yield from _rows(iter([(part, _TEXTS, packed)]))
+                    blob = head.tobytes() + pa.compress(data.tobytes(), "zstd", asbytes=True)
+                    yield from packed.rows([(part, _TEXTS, blob)])
 
     return send
 
@@ -230,10 +190,10 @@ def _placed(spans: np.ndarray, ids: np.ndarray, first: np.ndarray, window: int)
 
 def _compare_edges(rule: Repeats, n_parts: int) -> Callable:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = _gathered(batches)
-        spans = _as_spans(_unpack(_SPANS, found[_SPANS]))
-        yield from _rows(_deal(_SPANS, spans, _by_doc(spans, n_parts)))
-        edges = _as_spans(_unpack(_OPEN, found[_OPEN]))
+        found = packed.gathered(batches)
+        spans = _as_spans(packed.unpack(_SPAN, found[_SPANS]))
+        yield from packed.rows(packed.deal(_SPANS, spans, packed.part_of(spans["doc"], n_parts)))
+        edges = _as_spans(packed.unpack(_SPAN, found[_OPEN]))
         for blob in found[_TEXTS]:
             ids, data, offsets = _texts(blob)
             if not np.isin(ids, edges["doc"]).any():
@@ -245,25 +205,25 @@ def _compare_edges(rule: Repeats, n_parts: int) -> Callable:
             text_of = np.searchsorted(first, at, "right") - 1
             out["hash"] = RunHashes(codes).of(at, at + rule.window)
             out["doc"], out["start"] = ids[text_of], at - first[text_of]
-            yield from _rows(_deal(_SUFFIXES, out, (out["hash"] % np.uint64(n_parts)).astype(np.int64)))
+            yield from packed.rows(packed.deal(_SUFFIXES, out, (out["hash"] % np.uint64(n_parts)).astype(np.int64)))
 
     return compare
 
 
 def _sort_suffixes(n_parts: int) -> Callable:
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = _gathered(batches)
-        own, later = _later(_unpack(_SUFFIXES, found[_SUFFIXES]), "hash")
-        spans = _as_spans(np.concatenate((_unpack(_SPANS, found[_SPANS]), _as_spans(own[later]))))
-        yield from _rows(_deal(_SPANS, spans, _by_doc(spans, n_parts)))
+        found = packed.gathered(batches)
+        own, later = _later(packed.unpack(_SUFFIX, found[_SUFFIXES]), "hash")
+        spans = _as_spans(np.concatenate((packed.unpack(_SPAN, found[_SPANS]), _as_spans(own[later]))))
+        yield from packed.rows(packed.deal(_SPANS, spans, packed.part_of(spans["doc"], n_parts)))
 
     return sort
 
 
 def _remove(rule: Repeats, result: Result, names: list[str]) -> Callable:
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = _gathered(batches)
-        spans = _as_spans(_unpack(_SPANS, found[_SPANS]))
+        found = packed.gathered(batches)
+        spans = _as_spans(packed.unpack(_SPAN, found[_SPANS]))
         for blob in found[_TEXTS]:
             ids, data, offsets = _texts(blob)
             codes, first = rule.codes(data, offsets)
@@ -271,7 +231,7 @@ def _remove(rule: Repeats, result: Result, names: list[str]) -> Callable:
             change = np.bincount(start, minlength=len(codes) + 1)
             change -= np.bincount(start + n - 1 + rule.window, minlength=len(codes) + 1)
             removed = np.cumsum(change)[:-1] > 0
-            columns = result(pa.array(ids, mask=ids == _NO_ID), data, offsets, removed)
+            columns = result(pa.array(ids, mask=ids == packed.NO_ID), data, offsets, removed)
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
     return remove
@@ -280,15 +240,12 @@ def _remove(rule: Repeats, result: Result, names: list[str]) -> Callable:
 def without_repeats(docs: DataFrame, rule: Repeats, result: Result, schema: dict[str, str]) -> DataFrame:
     """``result`` of every document, told which of its symbols repeat earlier text."""
     n_parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    packed = "part int, kind int, packed binary"
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-
-    def met(df: DataFrame) -> DataFrame:
-        return df.repartitionById(n_parts, F.col("part"))
-
-    sent = texts.mapInArrow(_send_texts(n_parts), packed)
-    found = met(texts.mapInArrow(_parse(rule, n_parts), packed)).mapInArrow(_look_up(n_parts), packed)
-    found = met(found.unionByName(sent)).mapInArrow(_compare_edges(rule, n_parts), packed)
-    found = met(found).mapInArrow(_sort_suffixes(n_parts), packed)
+    sent = texts.mapInArrow(_send_texts(n_parts), packed.SCHEMA)
+    found = packed.met(n_parts, texts.mapInArrow(_parse(rule, n_parts), packed.SCHEMA))
+    found = found.mapInArrow(_look_up(n_parts), packed.SCHEMA)
+    found = packed.met(n_parts, found.unionByName(sent))
+    found = found.mapInArrow(_compare_edges(rule, n_parts), packed.SCHEMA)
+    found = packed.met(n_parts, found).mapInArrow(_sort_suffixes(n_parts), packed.SCHEMA)
     columns = ", ".join(f"{name} {kind}" for name, kind in schema.items())
-    return met(found.unionByName(sent)).mapInArrow(_remove(rule, result, list(schema)), columns)
+    return packed.met(n_parts, found.unionByName(sent)).mapInArrow(_remove(rule, result, list(schema)), columns)
