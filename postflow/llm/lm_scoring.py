@@ -30,7 +30,7 @@ from postflow.llm import text as T
 from postflow.llm.hashing import BYTE_CODES, RunHashes, mix
 
 BACKOFF = 0.4
-FREQUENT = 2000
+FREQUENT = 4000
 _SLOTS = 1 << 18
 _PAIR = np.dtype([("previous", "<u4"), ("word", "<u4"), ("doc", "<i8"), ("n", "<u4")])
 _COUNT = np.dtype([("word", "<u4"), ("n", "<u8")])
@@ -58,22 +58,32 @@ def _slot(keys: np.ndarray) -> np.ndarray:
     return (mix(keys.astype(np.uint64)) % np.uint64(_SLOTS)).astype(np.int64)
 
 
-def _count_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, _SLOTS), np.int64)
-    for batch in batches:
-        for _, _, data, offsets in T.blocks(batch["text"]):
-            _, previous, word, words, _ = _word_pairs(data, offsets)
-            counts[0] += np.bincount(_slot(words), minlength=_SLOTS)
-            counts[1] += np.bincount(_slot(_joined(previous, word)), minlength=_SLOTS)
-    used = np.flatnonzero(counts.ravel())
-    yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts.ravel()[used])], names=["slot", "n"])
+def _count_slots(n_parts: int) -> Callable:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(2 * _SLOTS, np.int64)
+        for batch in batches:
+            for _, _, data, offsets in T.blocks(batch["text"]):
+                _, previous, word, words, _ = _word_pairs(data, offsets)
+                counts[:_SLOTS] += np.bincount(_slot(words), minlength=_SLOTS)
+                counts[_SLOTS:] += np.bincount(_slot(_joined(previous, word)), minlength=_SLOTS)
+        table = np.zeros(np.count_nonzero(counts), _COUNT)
+        table["word"] = np.flatnonzero(counts)
+        table["n"] = counts[table["word"]]
+        yield from packed.rows(packed.deal(_COUNTS, table, table["word"] % n_parts))
+
+    return count
+
 
+def _add_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    table = packed.unpack(_COUNT, packed.gathered(batches)[_COUNTS])
+    slots, counts, _ = _totals(table["word"], table["n"])
+    yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int64)), pa.array(counts)], names=["slot", "n"])
 
-def _frequent(texts: DataFrame) -> np.ndarray:
+
+def _frequent(texts: DataFrame, n_parts: int) -> np.ndarray:
     """Hashed counts of words and pairs, zero unless frequent; then the number of words."""
-    rows = (
-        texts.mapInArrow(_count_slots, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()
-    )
+    counted = packed.met(n_parts, texts.mapInArrow(_count_slots(n_parts), packed.SCHEMA))
+    rows = counted.mapInArrow(_add_slots, "slot bigint, n bigint").toPandas()
     counts = np.zeros(2 * _SLOTS, np.int64)
     counts[rows["slot"]] = rows["n"]
     total = int(counts[:_SLOTS].sum())
@@ -219,7 +229,7 @@ def score(docs: DataFrame) -> DataFrame:
     """
     n_parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    frequent = _frequent(texts)
+    frequent = _frequent(texts, n_parts)
     found = packed.met(n_parts, texts.mapInArrow(_explode(frequent, n_parts), packed.SCHEMA))
     found = packed.met(n_parts, found.mapInArrow(_join_pairs(frequent, n_parts), packed.SCHEMA))
     found = packed.met(n_parts, found.mapInArrow(_join_words(n_parts), packed.SCHEMA))

@@ -37,7 +37,7 @@ from postflow.llm import packed
 from postflow.llm import text as T
 from postflow.llm.hashing import RunHashes, sliding_min
 
-_PHRASE = np.dtype([("phrase", "<u8"), ("trigger", "<u4"), ("doc", "<i8"), ("start", "<u4"), ("n", "<u2")])
+_PHRASE = np.dtype([("phrase", "<u8"), ("trigger", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("n", "<u2")])
 _SPAN = np.dtype([("doc", "<i8"), ("start", "<u4"), ("n", "<u4")])
 _SUFFIX = np.dtype([("hash", "<u8"), ("doc", "<i8"), ("start", "<u4")])
 _PHRASES, _SPANS, _OPEN, _SUFFIXES, _TEXTS = range(5)
@@ -113,7 +113,7 @@ def phrases(rule: Repeats, ids: np.ndarray, data: np.ndarray, offsets: np.ndarra
     text_of = np.searchsorted(first, start, "right") - 1
     out = np.zeros(len(start), _PHRASE)
     out["phrase"] = hashes.of(start, last + rule.window)
-    out["trigger"] = triggers[chosen[begin]] >> np.uint64(32)
+    out["trigger"] = triggers[chosen[begin]]
     out["doc"], out["start"], out["n"] = ids[text_of], start - first[text_of], last - start + 1
     return out[out["doc"] != packed.NO_ID]
 
@@ -129,7 +129,7 @@ def _parse(rule: Repeats, n_parts: int) -> Callable:
             known = _as_spans(own[later])
             yield from packed.rows(packed.deal(_SPANS, known, packed.part_of(known["doc"], n_parts)))
             first = own[~later]
-            yield from packed.rows(packed.deal(_PHRASES, first, first["trigger"].astype(np.int64) % n_parts))
+            yield from packed.rows(packed.deal(_PHRASES, first, packed.part_of(first["trigger"], n_parts)))
 
     return parse
 
@@ -194,6 +194,7 @@ def _compare_edges(rule: Repeats, n_parts: int) -> Callable:
         spans = _as_spans(packed.unpack(_SPAN, found[_SPANS]))
         yield from packed.rows(packed.deal(_SPANS, spans, packed.part_of(spans["doc"], n_parts)))
         edges = _as_spans(packed.unpack(_SPAN, found[_OPEN]))
+        suffixes = [np.zeros(0, _SUFFIX)]
         for blob in found[_TEXTS]:
             ids, data, offsets = _texts(blob)
             if not np.isin(ids, edges["doc"]).any():
@@ -205,7 +206,9 @@ def _compare_edges(rule: Repeats, n_parts: int) -> Callable:
             text_of = np.searchsorted(first, at, "right") - 1
             out["hash"] = RunHashes(codes).of(at, at + rule.window)
             out["doc"], out["start"] = ids[text_of], at - first[text_of]
-            yield from packed.rows(packed.deal(_SUFFIXES, out, (out["hash"] % np.uint64(n_parts)).astype(np.int64)))
+            suffixes.append(out)
+        out = np.concatenate(suffixes)
+        yield from packed.rows(packed.deal(_SUFFIXES, out, packed.part_of(out["hash"], n_parts)))
 
     return compare
 
