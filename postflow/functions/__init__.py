@@ -1,6 +1,6 @@
 """Column expressions built only from Spark's own SQL functions."""
 
-from postflow.functions.dates import created_at_parts, reformat_created_at, created_at_timestamp
+from postflow.functions.dates import reformat_created_at, created_at_timestamp
 from postflow.functions.text import (
     WHITESPACE_CLASS,
     normalize_text,
@@ -14,7 +14,6 @@ from postflow.functions.json import decode_utf8, drop_top_level_key, json_keys,
 __all__ = [
     "WHITESPACE_CLASS",
     "DEFAULT_KEYWORDS",
-    "created_at_parts",
     "created_at_timestamp",
     "decode_utf8",
     "drop_top_level_key",

@@ -8,6 +8,8 @@ no time zone and returns NULL for dates that do not exist (Feb 30).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,46 +34,39 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def created_at_parts(c: Column | str) -> dict[str, Column]:
-    """Year, month, day, hour, minute and second of a valid created_at, else NULLs.
+def _from_parts(c: Column | str, build: Callable[[dict[str, Column]], Column]) -> Column:
+    """``build`` of the year to second of a valid created_at, NULL for anything else.
 
-    One full-pattern check decides validity; a valid value is then split on
-    its single spaces (weekday, month, day, time, +0000, year) and its time
-    on colons. Plain splits are much cheaper than extracting regex groups.
+    One full-pattern check decides validity; a valid value is then split on its
+    single spaces (weekday, month, day, time, +0000, year) and its time on colons.
+    The split is bound as a lambda's argument, so the pattern runs once per row
+    wherever the optimizer puts the expression.
     """
     c = _col(c)
-    fields = F.when(c.rlike(_CREATED_AT), F.split(c, " "))
-    hms = F.split(fields[3], ":")
-    hour, minute, second = (hms[i].cast("int") for i in range(3))
-    in_range = (hour < 24) & (minute < 60) & (second < 60)
-    return {
-        "year": F.when(in_range, fields[5].cast("int")),
-        "month": _month_number(F.lower(fields[1])),
-        "day": fields[2].cast("int"),
-        "hour": hour,
-        "minute": minute,
-        "second": second,
-    }
+    checked = F.when(c.rlike(_CREATED_AT), F.split(c, "[ :]"))
+
+    def parts(x: Column) -> Column:
+        hour, minute, second = (x[i].cast("int") for i in (3, 4, 5))
+        in_range = (hour < 24) & (minute < 60) & (second < 60)
+        return build(
+            {
+                "year": F.when(in_range, x[7].cast("int")),
+                "month": _month_number(F.lower(x[1])),
+                "day": x[2].cast("int"),
+                "hour": hour,
+                "minute": minute,
+                "second": second.cast("decimal(8,6)"),
+            }
+        )
+
+    return F.transform(F.array(checked), parts)[0]
 
 
 def reformat_created_at(c: Column | str) -> Column:
     """'yyyy-MM-dd HH:mm:ss' text of a valid created_at (UTC), NULL for anything else."""
-    p = created_at_parts(c)
-    ntz = F.try_make_timestamp_ntz(
-        p["year"], p["month"], p["day"], p["hour"], p["minute"], p["second"].cast("decimal(8,6)")
-    )
-    return ntz.cast("string")
+    return _from_parts(c, lambda p: F.try_make_timestamp_ntz(*p.values()).cast("string"))
 
 
 def created_at_timestamp(c: Column | str) -> Column:
     """The instant of a valid created_at as a TIMESTAMP, NULL for anything else."""
-    p = created_at_parts(c)
-    return F.try_make_timestamp(
-        p["year"],
-        p["month"],
-        p["day"],
-        p["hour"],
-        p["minute"],
-        p["second"].cast("decimal(8,6)"),
-        F.lit("UTC"),
-    )
+    return _from_parts(c, lambda p: F.try_make_timestamp(*p.values(), F.lit("UTC")))

@@ -15,9 +15,23 @@ def decode_utf8(c: Column | str) -> Column:
     return F.try_validate_utf8(_col(c).cast("string"))
 
 
+def is_json(c: Column | str) -> Column:
+    """Whether the text is one JSON value and nothing else.
+
+    Spark's parser stops after the first value, so text behind it would pass. The
+    value is therefore parsed as an array's only item and as an object's only
+    field: no trailing text survives both. Single quotes, raw control characters
+    and repeated keys are invalid.
+    """
+    c = _col(c)
+    item = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), c, F.lit("]"))), "$", "array<variant>")
+    field = F.try_parse_json(F.concat(F.lit('{"v":'), c, F.lit("}")))
+    return F.coalesce((F.size(item) == 1) & field.isNotNull(), F.lit(False))
+
+
 def json_keys(c: Column | str) -> Column:
     """Top-level keys of a JSON object; NULL for other JSON values and invalid text."""
-    return F.json_object_keys(_col(c))
+    return F.when(is_json(c), F.json_object_keys(_col(c)))
 
 
 def drop_top_level_key(c: Column | str, key: str = "_id") -> Column:
@@ -26,7 +40,7 @@ def drop_top_level_key(c: Column | str, key: str = "_id") -> Column:
     Invalid or empty text gives NULL. Nested keys of the same name stay.
     """
     c = _col(c)
-    doc = F.try_parse_json(c)
+    doc = F.when(is_json(c), F.try_parse_json(c))
     as_map = F.try_variant_get(doc, "$", "map<string,variant>")
     kept = F.map_filter(as_map, lambda k, v: k != F.lit(key))
     return F.when(doc.isNull(), F.lit(None).cast("string")).when(

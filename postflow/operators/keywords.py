@@ -5,14 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postflow.functions.keywords import joined_lower, keyword_pattern
+from postflow.functions.keywords import joined_lower
 from postflow.operators.quality import strip_ws
 
-# Upper bound on tracked phrases kept on the Spark driver and evaluated as one
-# expression per phrase; the streaming API that feeds the job accepts 400.
-MAX_KEYWORDS = 400
-
-
 def normalized_keywords(table: DataFrame) -> DataFrame:
     """Keyword rows trimmed, lower-cased and without a leading '#'; empty ones dropped."""
     kw = F.regexp_replace(F.lower(strip_ws("keyword")), r"\A#", "")
@@ -21,40 +16,38 @@ def normalized_keywords(table: DataFrame) -> DataFrame:
     )
 
 
-def keyword_list(table: DataFrame) -> list[str]:
-    """The distinct normalised keywords, checked against MAX_KEYWORDS."""
-    words = normalized_keywords(table).select("keyword").distinct().limit(MAX_KEYWORDS + 1).collect()
-    if len(words) > MAX_KEYWORDS:
-        raise ValueError(f"more than {MAX_KEYWORDS} tracked keywords")
-    return sorted(r.keyword for r in words)
+# A phrase that a text mentions as a whole word shares each of its runs of word
+# characters with the text. Phrases without any share their characters.
+_RUN, _SIGN = "[a-z0-9_]+", r"[^a-z0-9_\s]"
 
 
 def match_active_keywords(statuses: DataFrame, table: DataFrame, texts: list[str], at: str = "created") -> DataFrame:
     """One row per status and keyword it mentions that was active at ``at``.
 
-    Each keyword is one whole-word regex over the lower-cased texts, giving
-    the list of mentioned keywords per status; that list is exploded and
-    joined by keyword (an equi-join) to the keyword's active intervals,
-    which are few and broadcast.
+    Statuses meet keywords on one word of each keyword, an equi-join whose cost
+    does not depend on the length of the list; only then is the whole phrase
+    looked for.
     """
-    words = keyword_list(table)
+    keyword = F.col("keyword")
+    first_run = F.regexp_extract(keyword, _RUN, 0)
+    intervals = normalized_keywords(table).groupBy("keyword").agg(
+        F.collect_set(F.struct("added_at", "removed_at")).alias("_active")
+    )
+    escaped = F.concat(F.lit(r"\Q"), F.replace(keyword, F.lit(r"\E"), F.lit(r"\E\\E\Q")), F.lit(r"\E"))
+    keywords = intervals.select(
+        "keyword",
+        "_active",
+        F.when(first_run != "", first_run).otherwise(F.regexp_extract(keyword, _SIGN, 0)).alias("_word"),
+        F.concat(F.lit(r"(?:\A|[^a-z0-9_])"), escaped, F.lit(r"(?:[^a-z0-9_]|\z)")).alias("_phrase"),
+    )
     text = joined_lower([F.col(t) for t in texts])
-    # One combined pass first; only statuses mentioning some keyword are
-    # tested keyword by keyword.
-    any_hit = F.coalesce(text.rlike(keyword_pattern(words)), F.lit(False)) if words else F.lit(False)
-    mentions = [F.when(text.rlike(keyword_pattern([w])), F.lit(w)) for w in words]
-    found = (
-        F.when(any_hit, F.filter(F.array(*mentions), lambda x: x.isNotNull())).otherwise(F.array().cast("array<string>"))
-        if mentions
-        else F.array().cast("array<string>")
+    found = [F.regexp_extract_all("_text", F.lit(pattern), F.lit(0)) for pattern in (_RUN, _SIGN)]
+    words = statuses.withColumn("_text", text).select(
+        "*", F.explode(F.array_distinct(F.concat(*found))).alias("_word")
     )
-    exploded = statuses.select("*", F.explode(found).alias("keyword"))
-    intervals = F.broadcast(normalized_keywords(table).withColumnRenamed("keyword", "_kw"))
-    active = (
-        (F.col("keyword") == F.col("_kw"))
-        & (F.col("added_at") <= F.col(at))
-        & (F.col("removed_at").isNull() | (F.col(at) < F.col("removed_at")))
+    is_active = F.exists(
+        "_active",
+        lambda x: (x["added_at"] <= F.col(at)) & (x["removed_at"].isNull() | (F.col(at) < x["removed_at"])),
     )
-    # A semi join keeps each (status, keyword) once, however many of the
-    # keyword's rows are active.
-    return exploded.join(intervals, active, "left_semi")
+    matched = words.join(keywords, "_word").where(F.expr("_text RLIKE _phrase") & is_active)
+    return matched.select(*statuses.columns, "keyword")

@@ -13,12 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from postflow.functions.json import json_keys
+
 
 def parse_json_once(df: DataFrame, text: Column, schema: T.StructType, alias: str, keys_alias: str) -> DataFrame:
     """Add ``alias`` (the parsed struct) and ``keys_alias`` (top-level keys, NULL
     unless the text is a JSON object) to every row of ``df``."""
     parsed = F.struct(
         F.from_json(text, schema).alias(alias),
-        F.json_object_keys(text).alias(keys_alias),
+        json_keys(text).alias(keys_alias),
     )
     return df.select("*", F.inline(F.array(parsed)))

@@ -7,19 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postflow.functions.json import decode_utf8, drop_top_level_key
+from postflow.functions.json import decode_utf8, drop_top_level_key, is_json
 from postflow.operators.records import of_topics
 
 
-def valid_json(c: Column | str) -> Column:
-    """The text parses as JSON of any kind (object, array or scalar)."""
+def one_line_json(c: Column | str) -> Column:
+    """The JSON text on one line; NULL if it is not valid JSON.
+
+    A line break in valid JSON is only ever white space between tokens. A bulk
+    request ends a document at the first one, so none may be left.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    return F.try_parse_json(c).isNotNull()
+    return F.when(is_json(c), F.regexp_replace(c, r"[\r\n]+", " "))
 
 
 def read_json_lines(lines: DataFrame, raw: str = "raw", carry: Sequence[str] = ("line_no",)) -> DataFrame:
     """One row per line: the line's JSON value as text (NULL if invalid) and ``valid``."""
-    doc = F.when(valid_json(raw), F.col(raw))
+    doc = one_line_json(raw)
     return lines.select(*carry, doc.alias("doc"), doc.isNotNull().alias("valid"))
 
 
@@ -66,7 +70,7 @@ def topic_actions(
     decoded = of_topics(records, "tweets").select(
         "topic", "partition", "offset", decode_utf8("key").alias("key"), decode_utf8("value").alias("_text")
     )
-    docs = decoded.withColumn("_doc", F.when(valid_json("_text"), F.col("_text")))
+    docs = decoded.withColumn("_doc", one_line_json("_text"))
     doc_id = F.concat_ws(":", "topic", "partition", "offset") if with_ids else None
     carry = ["partition", "offset"] if with_ids else ["partition", "offset", "key"]
     return build_bulk_actions(docs, "_doc", index, doc_type, carry, doc_id)

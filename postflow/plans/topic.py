@@ -15,6 +15,7 @@ from postflow.functions.keywords import DEFAULT_KEYWORDS
 from postflow.functions.text import normalize_text as normalize, split_tokens as tokens
 from postflow.functions.text import strip_commas as no_commas, strip_urls_nonletters as no_links
 from postflow.operators import analytics, offsets, quality, records as rec, upserts
+from postflow.sinks.console import printed
 from postflow.sources.tables import read_table
 from postflow.sources.topic import read_topic as _read_topic
 
@@ -225,6 +226,6 @@ def upsert_users_by_email(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def console_echo_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Decoded tweets records as the console sink prints them."""
+    """Decoded tweets records, printed as the debug sink does."""
     env = rec.decode_envelope(rec.of_topics(_log(spark, folder), "tweets"))
-    return env.select("partition", "offset", "key", F.col("message").alias("value"))
+    return printed(env.select("partition", "offset", "key", F.col("message").alias("value")))

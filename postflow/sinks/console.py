@@ -2,17 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.streaming import StreamingQuery
 
 
-def echo_to_console(stream: DataFrame, checkpoint: str, num_rows: int = 20) -> StreamingQuery:
-    """Print each micro-batch of a stream in append mode."""
+def printed(rows: DataFrame, write: Callable[[str], None] = print) -> DataFrame:
+    """``rows``, each printed by the executor that returns it."""
+
+    def echo(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                write(str(row))
+            yield batch
+
+    return rows.mapInArrow(echo, rows.schema)
+
+
+def echo_to_console(stream: DataFrame, checkpoint: str, write: Callable[[str], None] = print) -> StreamingQuery:
+    """Print every row of a stream once, in append mode, on the executors."""
+
+    def echo(row: Row) -> None:
+        write(str(row.asDict()))
+
     return (
-        stream.writeStream.format("console")
+        stream.writeStream.foreach(echo)
         .outputMode("append")
-        .option("truncate", "false")
-        .option("numRows", num_rows)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -21,7 +21,9 @@ def _exists(spark: SparkSession, path: str, fmt: str) -> bool:
     try:
         spark.read.format(fmt).load(path).limit(1).collect()
         return True
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 

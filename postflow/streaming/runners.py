@@ -147,7 +147,7 @@ def count_stored_indexed(spark: SparkSession, outcomes_path: str) -> DataFrame:
 
 def start_stateful(writer, spark: SparkSession, state_partitions: int | None = None, path: str | None = None):
     """Start a stateful stream with ``state_partitions`` state stores
-    (default: the cluster's cores) on its first run.
+    (default: the session's shuffle partitions) on its first run.
 
     A stream fixes its state partition count from ``spark.sql.shuffle.partitions``
     when it first starts and keeps it in the checkpoint. The query runs in a
@@ -155,8 +155,8 @@ def start_stateful(writer, spark: SparkSession, state_partitions: int | None = N
     the caller's value is restored right after.
     """
     key = "spark.sql.shuffle.partitions"
-    wanted = state_partitions or spark.sparkContext.defaultParallelism
     previous = spark.conf.get(key)
+    wanted = state_partitions or previous
     spark.conf.set(key, str(wanted))
     try:
         return writer.start(path) if path else writer.start()

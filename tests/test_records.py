@@ -1,22 +1,20 @@
 """Topic record layout: headers, payload encoding and decoding."""
 
 import json
-import struct
 
 
 from postflow import schemas
 from postflow.operators import records as rec
 
-# The seven headers a producer test attaches: order, a repeated key,
-# non-ASCII text, null and empty values and arbitrary bytes.
+# Order, a key given twice, non-ASCII text, null and empty values, arbitrary bytes.
 HEADERS = [
-    ("foo1", b"bar"),
-    ("foo1", b"bar2"),
-    ("foo2", b"1"),
-    ("Jämtland", "Härjedalen".encode("utf-8")),
-    ("nullheader", None),
-    ("empty", b""),
-    ("foobin", struct.pack("hhl", 10, 20, 30)),
+    ("trace", b"a1"),
+    ("attempt", b"first"),
+    ("attempt", b"second"),
+    ("stra\u00dfe", "\u017ar\u00f3d\u0142o".encode()),
+    ("blank", b""),
+    ("missing", None),
+    ("checksum", bytes([0, 255, 128, 10, 13])),
 ]
 
 

@@ -144,19 +144,29 @@ def test_dead_letters_beside_lake_cover_every_record(spark, sf001):
     assert kept.union(dropped).distinct().count() == tweets.count()
 
 
-def test_console_echo_prints_every_row(spark, sf001):
-    from postflow.sinks.console import echo_to_console
+def test_console_echo_prints_every_row(spark, sf001, tmp_path):
+    from postflow.sinks.console import echo_to_console, printed
     from postflow.sinks.lake import run_to_end
     from postflow.sources.topic import read_topic_stream
 
-    stream = read_topic_stream(spark, f"{sf001}/topic_log.parquet", "tweets")
-    decoded = rec.decode_envelope(stream).select("partition", "offset", "key", F.col("message").alias("value"))
-    n = rec.of_topics(read_table(spark, sf001, "topic_log"), "tweets").count()
-    query = run_to_end(echo_to_console(decoded, new_folder(spark, "t-console"), num_rows=n))
-    progress = query.recentProgress
-    # Input rows are counted at the source, before the topic filter.
-    assert sum(p["numInputRows"] for p in progress) == read_table(spark, sf001, "topic_log").count()
-    assert "Console" in progress[-1]["sink"]["description"]
+    def write_to(name):
+        def write(line):
+            with open(tmp_path / name, "a", encoding="utf-8") as out:
+                out.write(line.encode("unicode_escape").decode() + "\n")
+
+        return write
+
+    def decoded(records):
+        return rec.decode_envelope(records).select("partition", "offset", "key", F.col("message").alias("value"))
+
+    rows = decoded(rec.of_topics(read_table(spark, sf001, "topic_log"), "tweets"))
+    returned = printed(rows, write_to("batch")).collect()
+    stream = decoded(read_topic_stream(spark, f"{sf001}/topic_log.parquet", "tweets"))
+    run_to_end(echo_to_console(stream, new_folder(spark, "t-console"), write_to("stream")))
+    expected = sorted(str(r.asDict()).encode("unicode_escape").decode() for r in returned)
+    assert len(expected) == rows.count()
+    for name in ("batch", "stream"):
+        assert sorted((tmp_path / name).read_text(encoding="utf-8").splitlines()) == expected
 
 
 def test_foreach_row_calls_on_executors(spark, sf001):
