@@ -197,6 +197,20 @@ def ingest_messages(
     return project_message(labelled.where(F.col("outcome") == "kept"), carry)
 
 
+def keyword_messages(
+    lines: DataFrame,
+    keywords: Iterable[str] = DEFAULT_KEYWORDS,
+    languages: str | Iterable[str] = "en",
+    carry: Sequence[str] = ("seq",),
+) -> DataFrame:
+    """Like ``ingest_messages``, for any object with the fields of a status: a
+    top-level delete or limit key does not rule a line out."""
+    labelled = with_ingest_outcome(lines, keywords, languages)
+    usable = F.col("is_object") & F.col("lang").isNotNull() & F.col("created_at").isNotNull()
+    kept = usable & language_in(languages) & mentions_keywords(list(keywords)) & has_text()
+    return project_message(labelled.where(kept), carry)
+
+
 def is_status() -> Column:
     """A JSON object with a non-null integer id (notices have none)."""
     return F.col("is_object") & F.col("id").isNotNull()

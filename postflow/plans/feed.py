@@ -114,7 +114,7 @@ def ingest_backfill_range(
 
 def english_keyword_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned tokens of every English status about the tracked keywords."""
-    msgs = st.ingest_messages(read_status_feed(spark, folder), carry=("seq",))
+    msgs = st.keyword_messages(read_status_feed(spark, folder), carry=("seq",))
     # Date and tokens are computed behind a generator so the null filter on
     # the date cannot be pushed below and evaluate it twice.
     derived = F.struct(

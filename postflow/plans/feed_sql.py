@@ -28,7 +28,8 @@ FROM resolved WHERE ({OUTCOME}) = 'kept'
   AND landed_at >= TIMESTAMPTZ '2026-03-10 00:00:00+00' AND landed_at < TIMESTAMPTZ '2026-03-13 00:00:00+00'"""
 
 ENGLISH_KEYWORD_TOKENS = f"""WITH {PARSED_FEED},
-kept AS (SELECT seq, id, created_at, replace(resolved_text, ',', '') AS message FROM resolved WHERE ({OUTCOME}) = 'kept')
+kept AS (SELECT seq, id, created_at, replace(resolved_text, ',', '') AS message FROM resolved WHERE is_object AND created_at IS NOT NULL
+  AND lang = 'en' AND ({MATCHES_KEYWORDS}) AND coalesce(resolved_text, '') <> '')
 SELECT seq, id, {created_text('created_at')} AS created_at, message, array_to_string({tokens('message')}, ' ') AS tokens
 FROM kept WHERE {created_text('created_at')} IS NOT NULL"""
 
