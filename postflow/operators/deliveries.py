@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def distinct_reports(reports: DataFrame) -> DataFrame:
-    """One row per report_id (copies are identical)."""
-    cols = [c for c in reports.columns if c != "report_id"]
-    return reports.groupBy("report_id").agg(*[F.first(c).alias(c) for c in cols])
+def distinct_reports(reports: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of one row per report_id. Copies are identical, so they are
+    grouping keys and the aggregate needs no sort."""
+    return reports.select("report_id", *columns).distinct()
 
 
 def _bytes(c: str = "value_len"):
@@ -25,7 +25,7 @@ def delivery_totals(reports: DataFrame) -> DataFrame:
     """Delivered reports and their value bytes per topic, plus failed reports."""
     ok = F.col("error").isNull()
     return (
-        distinct_reports(reports)
+        distinct_reports(reports, "topic", "error", "value_len")
         .groupBy("topic")
         .agg(
             F.count_if(ok).alias("delivered"),
@@ -38,7 +38,7 @@ def delivery_totals(reports: DataFrame) -> DataFrame:
 def delivery_failures_by_error(reports: DataFrame) -> DataFrame:
     """Failed reports per topic and exact error text, with bytes and time range."""
     return (
-        distinct_reports(reports.where(F.col("error").isNotNull()))
+        distinct_reports(reports.where(F.col("error").isNotNull()), "topic", "error", "value_len", "reported_at")
         .groupBy("topic", "error")
         .agg(
             F.count(F.lit(1)).alias("reports"),
@@ -53,9 +53,7 @@ def reconcile_deliveries(reports: DataFrame, records: DataFrame) -> DataFrame:
     """Delivered reports found in the topic log, missing from it, or with a
     different value size. The join key includes the offset, so it is unique
     per record and cannot skew."""
-    delivered = distinct_reports(reports.where(F.col("error").isNull())).select(
-        "topic", "partition", "offset", "value_len"
-    )
+    delivered = distinct_reports(reports.where(F.col("error").isNull()), "topic", "partition", "offset", "value_len")
     log = records.select("topic", "partition", "offset", F.octet_length("value").alias("_len"), F.lit(True).alias("_found"))
     joined = delivered.join(log, ["topic", "partition", "offset"], "left")
     found = F.coalesce(F.col("_found"), F.lit(False))

@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.functions.dates import reformat_created_at
@@ -127,12 +127,15 @@ def english_keyword_tokens(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def region_topic() -> Column:
+    """Topic of a message: 'tweets_' and its place's country code, or 'tweets' without one."""
+    code = F.try_variant_get(F.try_parse_json("place"), "$.country_code", "string")
+    return F.when(F.coalesce(code, F.lit("")) != "", F.concat(F.lit("tweets_"), F.lower(code))).otherwise("tweets")
+
+
 def route_topic_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Ingested messages with a topic chosen by the place's country code."""
-    msgs = ingest_feed_to_topic(spark, folder)
-    code = F.try_variant_get(F.try_parse_json("place"), "$.country_code", "string")
-    topic = F.when(F.coalesce(code, F.lit("")) != "", F.concat(F.lit("tweets_"), F.lower(code))).otherwise("tweets")
-    return msgs.select("seq", topic.alias("topic"), "message")
+    return ingest_feed_to_topic(spark, folder).select("seq", region_topic().alias("topic"), "message")
 
 
 def dead_letter_statuses(spark: SparkSession, folder: str) -> DataFrame:

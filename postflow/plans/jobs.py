@@ -7,7 +7,8 @@ plan a second time.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import uuid
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from postflow import schemas
 from postflow.functions.keywords import DEFAULT_KEYWORDS
 from postflow.operators import records as rec, search, statuses as st
+from postflow.plans.feed import region_topic
 from postflow.plans.search import dashboard_actions
 from postflow.sinks.bulk import send_bulk
 from postflow.sinks.topic import topic_records, write_topic
@@ -35,6 +37,16 @@ def _feed(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.FEED_LINE).parquet(path)
 
 
+def counted_messages(
+    lines: DataFrame, keywords: Iterable[str] = DEFAULT_KEYWORDS, languages: str = "en", carry: Sequence[str] = ("seq",)
+) -> tuple[DataFrame, Observation]:
+    """Topic messages of the usable lines, and the lines per outcome, known once the messages are written."""
+    labelled = st.with_ingest_outcome(lines, list(keywords), languages)
+    obs = Observation("ingest_outcomes")
+    observed = labelled.observe(obs, *[F.count_if(F.col("outcome") == o).alias(o) for o in INGEST_OUTCOMES])
+    return st.project_message(observed.where(F.col("outcome") == "kept"), carry), obs
+
+
 def run_ingest(
     spark: SparkSession,
     feed_path: str,
@@ -46,10 +58,7 @@ def run_ingest(
     """Publish kept statuses to the tweets topic (null key, UTF-8 JSON value)
     and return the number of lines per outcome. A bad line is counted and
     dropped, never raised."""
-    labelled = st.with_ingest_outcome(_feed(spark, feed_path), list(keywords), languages)
-    obs = Observation("ingest_outcomes")
-    observed = labelled.observe(obs, *[F.count_if(F.col("outcome") == o).alias(o) for o in INGEST_OUTCOMES])
-    msgs = st.project_message(observed.where(F.col("outcome") == "kept"))
+    msgs, obs = counted_messages(_feed(spark, feed_path), keywords, languages)
     write_topic(topic_records(msgs, "tweets", value=rec.encode_json(msgs)), archive, bootstrap_servers)
     return dict(obs.get)
 
@@ -86,9 +95,10 @@ def run_clean(
     return counts
 
 
-def _load(actions: DataFrame, transport, id_columns, outcomes_path: str) -> dict[str, int]:
+def load_actions(actions: DataFrame, transport, id_columns: Sequence[str], outcomes_path: str) -> dict[str, int]:
+    """Send index actions in bulk, store one outcome per document in a new table and count them there."""
     spark = actions.sparkSession
-    send_bulk(actions, transport, list(id_columns)).write.mode("overwrite").parquet(outcomes_path)
+    send_bulk(actions, transport, list(id_columns)).write.parquet(outcomes_path)
     row = search.count_indexed(spark.read.parquet(outcomes_path)).first()
     return {"indexed": row.indexed, "failed": row.failed}
 
@@ -98,19 +108,19 @@ def run_index(spark: SparkSession, topic_path: str, transport, outcomes_path: st
     counted from the stored copy, so task retries cannot double count."""
     records = spark.read.schema(schemas.TOPIC_RECORD).parquet(topic_path)
     actions = search.topic_actions(records, with_ids=with_ids)
-    return _load(actions, transport, ["partition", "offset"], outcomes_path)
+    return load_actions(actions, transport, ["partition", "offset"], outcomes_path)
 
 
 def run_backfill(spark: SparkSession, export_path: str, transport, outcomes_path: str) -> dict[str, int]:
     """Bulk-load a JSON-lines export (top-level _id dropped), one action per valid line."""
     lines = spark.read.schema(schemas.EXPORT_LINE).parquet(export_path)
-    return _load(search.export_actions(lines), transport, ["line_no"], outcomes_path)
+    return load_actions(search.export_actions(lines), transport, ["line_no"], outcomes_path)
 
 
 def run_dashboard_refresh(spark: SparkSession, lake: str, day: str, transport, outcomes_path: str) -> dict[str, int]:
     """Daily refresh: one day's cleaned rows from the lake table into the index."""
     actions = dashboard_actions(spark.read.parquet(lake), day)
-    return _load(actions, transport, ["partition", "offset"], outcomes_path)
+    return load_actions(actions, transport, ["partition", "offset"], outcomes_path)
 
 
 def run_route_by_region(
@@ -119,9 +129,7 @@ def run_route_by_region(
     """Publish each ingested message to 'tweets_<country code>' (or 'tweets')
     and return how many were published."""
     msgs = st.ingest_messages(_feed(spark, feed_path))
-    code = F.try_variant_get(F.try_parse_json("place"), "$.country_code", "string")
-    topic = F.when(F.coalesce(code, F.lit("")) != "", F.concat(F.lit("tweets_"), F.lower(code))).otherwise("tweets")
-    records = topic_records(msgs, topic, value=rec.encode_json(msgs))
+    records = topic_records(msgs, region_topic(), value=rec.encode_json(msgs))
     obs = Observation("routed")
     observed = records.observe(obs, F.count(F.lit(1)).alias("messages"))
     write_topic(observed, archive, bootstrap_servers)
@@ -150,29 +158,36 @@ def run_ingest_backfill(
     from postflow.sources.feed import read_landing_text
 
     lines = read_landing_text(spark, landing_dates_glob(landing_root, first, last))
-    labelled = st.with_ingest_outcome(lines)
-    obs = Observation("backfill_outcomes")
-    observed = labelled.observe(obs, *[F.count_if(F.col("outcome") == o).alias(o) for o in INGEST_OUTCOMES])
-    msgs = st.project_message(observed.where(F.col("outcome") == "kept"), carry=("file_name",))
+    msgs, obs = counted_messages(lines, carry=("file_name",))
     write_topic(topic_records(msgs, "tweets", value=rec.encode_json(msgs)), archive, bootstrap_servers)
     return dict(obs.get)
 
 
-def upsert_cleaned(spark: SparkSession, topic_path: str, table: str, version: int) -> str:
+def upsert_cleaned(spark: SparkSession, topic_path: str, table: str, current: str | None = None) -> str:
     """Merge the cleaned tweets records into a lake table keyed by status id
-    (newest record timestamp wins); returns the new version's folder."""
+    (newest record timestamp wins). ``current`` is the folder returned by the
+    last merge; returns the new one."""
     from postflow.sinks.lake import merge_into
 
     records = spark.read.schema(schemas.TOPIC_RECORD).parquet(topic_path)
     cleaned = rec.clean_records(records, ("partition", "offset", "timestamp")).where(F.col("id").isNotNull())
-    return merge_into(spark, table, version, cleaned, ["id"], ["timestamp", "partition", "offset"])
+    return merge_into(spark, table, current, cleaned, ["id"], ["timestamp", "partition", "offset"])
 
 
-def upsert_users(spark: SparkSession, topic_path: str, table: str, version: int) -> str:
-    """Merge registered users into a table keyed by trimmed, lower-cased email."""
+def upsert_users(spark: SparkSession, topic_path: str, table: str) -> str:
+    """Merge registered users into a table keyed by trimmed, lower-cased email;
+    returns the folder of the merged table.
+
+    Every batch is appended to the table's own log of user records. The merge
+    counts each position of that log once, so a repeated batch changes nothing.
+    """
     from postflow.operators.quality import strip_ws, users_from_topic
-    from postflow.sinks.lake import merge_into
+    from postflow.operators.upserts import latest_per_key
 
     records = spark.read.schema(schemas.TOPIC_RECORD).parquet(topic_path)
     users = users_from_topic(records).withColumn("email", F.lower(strip_ws("email"))).where(F.col("email").isNotNull())
-    return merge_into(spark, table, version, users, ["email"], ["timestamp", "partition", "offset"])
+    users.write.mode("append").parquet(f"{table}/records")
+    known = spark.read.schema(users.schema).parquet(f"{table}/records").dropDuplicates(["partition", "offset"])
+    merged = f"{table}/current-{uuid.uuid4().hex[:12]}"
+    latest_per_key(known, ["email"], ["timestamp", "partition", "offset"], count_as="updates").write.parquet(merged)
+    return merged

@@ -11,7 +11,7 @@ from postflow.operators import records as rec, search
 from postflow.operators.analytics import cleaned_day
 from postflow.sinks.bulk import FileBulkTransport, send_bulk
 from postflow.sources.tables import read_table
-from postflow.workspace import new_folder
+from postflow.workspace import new_folder, qualified
 
 
 def _export(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,7 +97,7 @@ def bulk_index_documents(spark: SparkSession, folder: str, transport=None) -> Da
     """Send the export's backfill actions in bulk and return one stored outcome
     per document. Without a transport the actions are written as bulk-request
     files under the session's checkpoint folder."""
-    transport = transport or FileBulkTransport(new_folder(spark, "bulk-requests"))
+    transport = transport or FileBulkTransport(qualified(spark, new_folder(spark, "bulk-requests")))
     outcomes = send_bulk(search.export_actions(_export(spark, folder)), transport, ["line_no"])
     stored = new_folder(spark, "bulk-outcomes")
     outcomes.write.parquet(stored)

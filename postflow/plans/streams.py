@@ -7,6 +7,7 @@ the same checkpoint adds nothing that was already committed.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,9 @@ from postflow.sources.tables import FILES_PER_BATCH, read_table, table_path
 from postflow.sources.topic import read_topic_stream
 from postflow.streaming import runners
 from postflow.streaming.positions import apply_start_position
-from postflow.workspace import new_folder
+from postflow.workspace import new_folder, qualified
+
+log = logging.getLogger(__name__)
 
 INGEST_COLUMNS = ["seq", "created_at", "message", "id", "geo", "coordinates", "place"]
 
@@ -119,8 +122,10 @@ def index_topic_stream(spark: SparkSession, folder: str, transport=None) -> Data
     outcomes, ckpt = new_folder(spark, "index-outcomes"), new_folder(spark, "index-ckpt")
     sent = new_folder(spark, "index-sent")
     stream = read_topic_stream(spark, table_path(folder, "topic_log"), "tweets")
-    transport = transport or FileBulkTransport(new_folder(spark, "index-bulk"))
+    transport = transport or FileBulkTransport(qualified(spark, new_folder(spark, "index-bulk")))
     runners.bulk_index_stream(stream, search.topic_actions, transport, outcomes, ckpt, sent_path=sent)
+    stored = runners.read_sink(spark, outcomes, T.StructType().add("ok", "boolean"))
+    log.info("documents: %s", search.count_indexed(stored).first().asDict())
     schema = search.topic_actions(read_table(spark, folder, "topic_log")).schema
     return runners.read_sink(spark, sent, schema).select(
         "partition", "offset", "key", "_op_type", "_index", "_type", "_source"

@@ -11,18 +11,22 @@ counting them.
 
 from __future__ import annotations
 
+import hashlib
+import http.client
 import json
 import time
+import urllib.error
 import urllib.request
-import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 MAX_RETRIES = 5
+MAX_REQUEST_BYTES = 10_000_000
 RETRYABLE = frozenset({429, 502, 503, 504})
 
 
@@ -72,15 +76,21 @@ class HttpBulkTransport:
         )
         try:
             with urllib.request.urlopen(req, timeout=self.timeout) as resp:
-                reply = json.loads(resp.read())
-        except OSError as err:
+                reply = resp.read()
+        except urllib.error.HTTPError as err:
+            return [ItemResult(err.code, str(err))] * len(rows)
+        except (OSError, http.client.HTTPException) as err:
             return [ItemResult(503, str(err))] * len(rows)
-        out = []
-        for item in reply.get("items", []):
-            res = next(iter(item.values()))
-            err = res.get("error")
-            out.append(ItemResult(int(res.get("status", 500)), json.dumps(err) if err else None))
-        return out
+        try:
+            return [self._result(item) for item in json.loads(reply)["items"]]
+        except (ValueError, LookupError, TypeError, AttributeError, StopIteration) as err:
+            return [ItemResult(500, f"malformed reply: {err!r}")] * len(rows)
+
+    @staticmethod
+    def _result(item: dict) -> ItemResult:
+        (res,) = item.values()
+        err = res.get("error")
+        return ItemResult(int(res["status"]), json.dumps(err) if err else None)
 
 
 class FileBulkTransport:
@@ -88,11 +98,19 @@ class FileBulkTransport:
     every document; for loading later with the service's bulk tool.
 
     ``folder`` may be a local path or a URI of any filesystem pyarrow can
-    open from executors (``file:``, ``hdfs://``, ``s3://``).
+    open from executors (``file:``, ``hdfs://``, ``s3://``). A file is named by
+    its content and the position of its first document in the task, so a task that
+    runs again replaces its files instead of adding to them.
     """
 
     def __init__(self, folder: str):
         self.folder = folder.rstrip("/")
+        self._sent = 0
+
+    def _position(self) -> tuple[int, int]:
+        """(partition of the running task, requests it has sent)."""
+        task = TaskContext.get()
+        return (task.partitionId() if task else 0, self._sent)
 
     def _filesystem(self):
         from pyarrow import fs
@@ -107,8 +125,11 @@ class FileBulkTransport:
     def send(self, rows: Sequence[dict]) -> list[ItemResult]:
         filesystem, base = self._filesystem()
         filesystem.create_dir(base, recursive=True)
-        with filesystem.open_output_stream(f"{base}/bulk-{uuid.uuid4().hex}.ndjson") as out:
-            out.write(bulk_body(rows))
+        body = bulk_body(rows)
+        name = hashlib.sha256(repr(self._position()).encode() + body).hexdigest()[:32]
+        with filesystem.open_output_stream(f"{base}/bulk-{name}.ndjson") as out:
+            out.write(body)
+        self._sent += 1
         return [ItemResult(201)] * len(rows)
 
 
@@ -120,7 +141,7 @@ OUTCOME_FIELDS = [
 
 
 def _send_chunk(transport, rows: list[dict], max_retries: int, backoff: float) -> list[tuple[bool, str | None, int]]:
-    results: list[tuple[bool, str | None, int] | None] = [None] * len(rows)
+    results = [(False, "not sent", 0)] * len(rows)
     pending = list(range(len(rows)))
     attempt = 0
     while pending:
@@ -137,9 +158,23 @@ def _send_chunk(transport, rows: list[dict], max_retries: int, backoff: float) -
         for i in pending[len(replies):]:
             results[i] = (False, "no response for document", attempt)
         pending = retry
-        if pending and backoff:
+        if pending:
             time.sleep(backoff * 2 ** (attempt - 1))
-    return results  # type: ignore[return-value]
+    return results
+
+
+def _chunks(rows: list[dict], max_rows: int, max_bytes: int) -> Iterator[list[dict]]:
+    """Cut rows into requests within both limits; a document over ``max_bytes`` goes alone."""
+    chunk, size = [], 0
+    for row in rows:
+        own = len(bulk_body([row]))
+        if chunk and (len(chunk) == max_rows or size + own > max_bytes):
+            yield chunk
+            chunk, size = [], 0
+        chunk.append(row)
+        size += own
+    if chunk:
+        yield chunk
 
 
 def send_bulk(
@@ -148,18 +183,18 @@ def send_bulk(
     id_columns: Sequence[str],
     chunk_size: int = 500,
     max_retries: int = MAX_RETRIES,
-    backoff: float = 0.0,
+    backoff: float = 0.5,
+    max_bytes: int = MAX_REQUEST_BYTES,
 ) -> DataFrame:
     """Send actions in chunks from executors; one outcome row per document:
-    the ``id_columns`` plus ok, error and attempts (1 to max_retries + 1)."""
+    the ``id_columns`` plus ok, error and attempts (1 to max_retries + 1). Rejected
+    documents are sent again after ``backoff`` seconds, doubled with each attempt."""
     schema = T.StructType([actions.schema[c] for c in id_columns] + OUTCOME_FIELDS)
     ids = list(id_columns)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            records = pdf.to_dict("records")
-            for start in range(0, len(records), chunk_size):
-                chunk = records[start : start + chunk_size]
+            for chunk in _chunks(pdf.to_dict("records"), chunk_size, max_bytes):
                 res = _send_chunk(transport, chunk, max_retries, backoff)
                 out = pd.DataFrame({c: [r[c] for r in chunk] for c in ids})
                 out["ok"] = [r[0] for r in res]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,21 +46,19 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
 def merge_into(
     spark: SparkSession,
     table: str,
-    version: int,
+    current: str | None,
     updates: DataFrame,
     key: Sequence[str],
     order: Sequence[str],
 ) -> str:
-    """Merge ``updates`` into version ``version`` of a table kept as one folder
-    per version, newest row per key; returns the new version's folder.
+    """Merge ``updates`` into ``current``, the folder returned by the table's last
+    merge (None at first), newest row per key; returns the merged table's new folder.
 
     The merge is an aggregate over the union, so running it again with the
-    same rows gives the same table.
+    same rows gives the same table. A merge that was cut off leaves ``current``
+    as it was.
     """
-    current = spark.read.parquet(f"{table}/v={version}") if version > 0 else None
-    merged = merge_latest(current, updates, key, order)
-    out = f"{table}/v={version + 1}"
-    # The new version's folder belongs to this merge alone, so a retried
-    # merge replaces a partial earlier attempt.
-    merged.write.mode("overwrite").parquet(out)
+    rows = spark.read.parquet(current) if current else None
+    out = f"{table}/merged-{uuid.uuid4().hex[:12]}"
+    merge_latest(rows, updates, key, order).write.parquet(out)
     return out

@@ -17,10 +17,13 @@ from pyspark.errors import AnalysisException
 from postflow.operators.offsets import offset_bounds
 
 
-def _exists(spark: SparkSession, path: str, fmt: str) -> bool:
+_POSITIONS = "topic string, partition int, high bigint"
+
+
+def _has_files(spark: SparkSession, path: str, fmt: str, schema: str) -> bool:
+    """Whether a write to ``path`` got as far as its first file."""
     try:
-        spark.read.format(fmt).load(path).limit(1).collect()
-        return True
+        return bool(spark.read.format(fmt).schema(schema).load(path).inputFiles())
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -29,7 +32,7 @@ def _exists(spark: SparkSession, path: str, fmt: str) -> bool:
 
 def has_progress(spark: SparkSession, checkpoint: str) -> bool:
     """Whether a streaming checkpoint has committed at least one batch."""
-    return _exists(spark, f"{checkpoint}/commits", "text")
+    return _has_files(spark, f"{checkpoint}/commits", "text", "value string")
 
 
 def start_positions_path(checkpoint: str) -> str:
@@ -53,11 +56,13 @@ def apply_start_position(
     if start not in ("latest", "earliest"):
         raise ValueError("start must be 'latest' or 'earliest'")
     saved = start_positions_path(checkpoint)
-    if not _exists(spark, saved, "parquet"):
+    if not _has_files(spark, saved, "parquet", _POSITIONS):
         if start == "earliest" or has_progress(spark, checkpoint):
             return stream
-        offset_bounds(archive_now).select("topic", "partition", "high").write.parquet(saved)
-    ends = F.broadcast(spark.read.parquet(saved))
+        # One file appears whole or not at all, so a start that was cut off can be repeated.
+        ends = offset_bounds(archive_now).select("topic", "partition", "high").coalesce(1)
+        ends.write.mode("append").parquet(saved)
+    ends = F.broadcast(spark.read.schema(_POSITIONS).parquet(saved))
     return (
         stream.join(ends, ["topic", "partition"], "left")
         .where(F.col("offset") >= F.coalesce(F.col("high"), F.lit(0)))

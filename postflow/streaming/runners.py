@@ -134,7 +134,9 @@ def read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
 
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

@@ -33,6 +33,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme of the cluster's default filesystem if it names none."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    filesystem = hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return filesystem.makeQualified(hadoop).toString()
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path for one run of one job (not yet created)."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

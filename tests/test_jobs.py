@@ -108,12 +108,13 @@ def test_backfill_reads_only_the_range_folders(spark, sf001, tmp_path):
 def test_upserts_are_idempotent_and_match_queries(spark, sf001):
     path = f"{sf001}/topic_log.parquet"
     table = new_folder(spark, "t-upsert")
-    v1 = jobs.upsert_cleaned(spark, path, table, 0)
-    v2 = jobs.upsert_cleaned(spark, path, table, 1)
+    v1 = jobs.upsert_cleaned(spark, path, table)
+    v2 = jobs.upsert_cleaned(spark, path, table, v1)
     cols = ["partition", "offset", "created_at", "id", "message"]
     first, second = spark.read.parquet(v1), spark.read.parquet(v2)
     assert _sorted(first, cols) == _sorted(second, cols) == _sorted(topic.upsert_cleaned_by_id(spark, sf001), cols)
     users = new_folder(spark, "t-users-upsert")
-    u1 = jobs.upsert_users(spark, path, users, 0)
-    ucols = ["email", "partition", "offset", "name"]
-    assert _sorted(spark.read.parquet(u1), ucols) == _sorted(topic.upsert_users_by_email(spark, sf001), ucols)
+    u1, u2 = jobs.upsert_users(spark, path, users), jobs.upsert_users(spark, path, users)
+    ucols = ["email", "partition", "offset", "name", "updates"]
+    want = _sorted(topic.upsert_users_by_email(spark, sf001), ucols)
+    assert _sorted(spark.read.parquet(u1), ucols) == _sorted(spark.read.parquet(u2), ucols) == want

@@ -64,7 +64,7 @@ def test_send_bulk_retries_and_reports(spark):
         F.lit(None).cast("string").alias("_type"),
         F.to_json(F.struct(F.col("id").alias("n"))).alias("_source"),
     ).repartition(3)
-    got = {r.line_no: r for r in send_bulk(actions, FlakyService(), ["line_no"], chunk_size=4).collect()}
+    got = {r.line_no: r for r in send_bulk(actions, FlakyService(), ["line_no"], chunk_size=4, backoff=0.01).collect()}
     assert len(got) == 40
     assert got[7].ok is False and got[7].attempts == 6 and got[7].error == "throttled"
     assert got[9].ok is True and got[9].attempts == 3
@@ -149,3 +149,51 @@ def test_http_transport_reports_connection_errors_as_retryable(monkeypatch):
     monkeypatch.setattr(urllib.request, "urlopen", refuse)
     out = HttpBulkTransport("http://search.invalid:9200").send([{"_index": "t", "_source": "{}"}])
     assert out[0].status in RETRYABLE and not out[0].ok
+
+
+def _reply(monkeypatch, answer):
+    import urllib.request
+
+    from postflow.sinks.bulk import HttpBulkTransport
+
+    monkeypatch.setattr(urllib.request, "urlopen", answer)
+    return HttpBulkTransport("http://search.invalid:9200").send([{"_index": "t", "_source": "{}"}])
+
+
+def test_http_transport_keeps_the_status_of_a_refused_request(monkeypatch):
+    import urllib.error
+
+    def too_large(req, timeout):
+        raise urllib.error.HTTPError(req.full_url, 413, "too large", {}, None)
+
+    assert [r.status for r in _reply(monkeypatch, too_large)] == [413]
+
+
+def test_http_transport_reports_malformed_replies(monkeypatch):
+    import io
+
+    # Made-up broken replies of a search service.
+    for body in (b"<html>", b"[]", b'{"items": null}', b'{"items": [{}]}', b'{"items": [{"index": {}}]}'):
+        results = _reply(monkeypatch, lambda req, timeout, body=body: io.BytesIO(body))
+        assert [r.status for r in results] == [500] and "malformed" in results[0].error
+
+
+def test_requests_stay_within_rows_and_bytes():
+    from postflow.sinks.bulk import _chunks, bulk_body
+
+    rows = [{"_index": "t", "_source": "x" * n} for n in (10, 10, 10, 500, 10, 10)]
+    chunks = list(_chunks(rows, max_rows=2, max_bytes=200))
+    assert [r for c in chunks for r in c] == rows
+    assert [len(c) for c in chunks] == [2, 1, 1, 2]
+    assert all(len(c) == 1 or len(bulk_body(c)) <= 200 for c in chunks)
+
+
+def test_bulk_files_of_a_repeated_task_are_replaced(tmp_path):
+    from postflow.sinks.bulk import FileBulkTransport
+
+    rows = [{"_index": "t", "_source": "{}"}]
+    for _ in range(2):
+        task = FileBulkTransport(str(tmp_path))
+        task.send(rows)
+        task.send(rows)
+    assert len(list(tmp_path.iterdir())) == 2

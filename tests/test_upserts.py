@@ -28,8 +28,8 @@ def test_latest_per_key_ties_to_partition_then_offset(spark):
 def test_merge_twice_changes_nothing(spark):
     table = new_folder(spark, "t-merge")
     rows = _rows(spark)
-    v1 = merge_into(spark, table, 0, rows, ["id"], ["timestamp", "partition", "offset"])
-    v2 = merge_into(spark, table, 1, rows, ["id"], ["timestamp", "partition", "offset"])
+    v1 = merge_into(spark, table, None, rows, ["id"], ["timestamp", "partition", "offset"])
+    v2 = merge_into(spark, table, v1, rows, ["id"], ["timestamp", "partition", "offset"])
     first = sorted(tuple(r) for r in spark.read.parquet(v1).collect())
     second = sorted(tuple(r) for r in spark.read.parquet(v2).collect())
     assert first == second and len(first) == 2
@@ -39,7 +39,7 @@ def test_merge_in_batches_equals_one_merge(spark):
     table = new_folder(spark, "t-merge2")
     rows = _rows(spark)
     order = ["timestamp", "partition", "offset"]
-    merge_into(spark, table, 0, rows.where("offset < 10"), ["id"], order)
-    v2 = merge_into(spark, table, 1, rows.where("offset >= 10"), ["id"], order)
+    v1 = merge_into(spark, table, None, rows.where("offset < 10"), ["id"], order)
+    v2 = merge_into(spark, table, v1, rows.where("offset >= 10"), ["id"], order)
     whole = latest_per_key(rows, ["id"], order).select(*rows.columns)
     assert sorted(tuple(r) for r in spark.read.parquet(v2).collect()) == sorted(tuple(r) for r in whole.collect())
