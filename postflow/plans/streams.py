@@ -382,3 +382,10 @@ def read_value_dedup_table(spark: SparkSession, table: str) -> DataFrame:
     updates the re-sent value stream wrote under ``table``."""
     merged = _merge_batches(spark, table, ["_digest", "_len"], _VALUE_DEDUP_SCHEMA)
     return merged.select("partition", "offset", "timestamp", "value", "copies")
+
+
+def dedup_topic_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the re-sent value filter over the tweets topic; earliest copy of each value."""
+    table, ckpt = new_folder(spark, "values"), new_folder(spark, "values-ckpt")
+    dedup_values_stream(spark, table_path(folder, "topic_log"), table, ckpt)
+    return read_value_dedup_table(spark, table)

@@ -64,6 +64,11 @@ def test_dedup_stream_equals_batch(spark, sf001):
     assert _sorted(got) == _sorted(feed.dedup_feed_statuses(spark, sf001))
 
 
+def test_resent_value_stream_equals_batch(spark, sf001):
+    got = streams.dedup_topic_stream(spark, sf001)
+    assert _sorted(got) == _sorted(topic.dedup_topic_messages(spark, sf001), got.columns)
+
+
 def test_record_rate_stream_equals_batch(spark, sf001):
     got = streams.record_rate_from_stream(spark, sf001)
     assert _sorted(got) == _sorted(topic.record_rate_per_minute(spark, sf001))
