@@ -188,3 +188,31 @@ def geo_points(cleaned: DataFrame) -> DataFrame:
         .where(F.col("_point") & F.col("lon").isNotNull() & F.col("lat").isNotNull())
         .drop("_point")
     )
+
+
+def users_per_word(texts: DataFrame) -> DataFrame:
+    """Distinct users per word, in matching and in other texts.
+
+    ``texts`` has user_id, matching and words. Every text also counts under a null
+    word, which gives the users of all texts in the same pass.
+    """
+    words = F.array_append(F.array_distinct("words"), F.lit(None))
+    per_user = (
+        texts.select("user_id", "matching", F.explode(words).alias("word"))
+        .groupBy("word", "user_id")
+        .agg(F.bool_or("matching").alias("matching"), F.bool_or(~F.col("matching")).alias("other"))
+    )
+    return per_user.groupBy("word").agg(
+        F.count_if("matching").alias("matching_users"), F.count_if("other").alias("other_users")
+    )
+
+
+def word_lift(usage: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
+    """How much likelier users of matching texts are to use a word than other users."""
+    totals = usage.where(F.col("word").isNull()).first()
+    if totals is None:
+        return usage.withColumn("lift", F.lit(None).cast("double"))
+    matching = F.col("matching_users") / F.lit(totals.matching_users)
+    other = (F.col("other_users") + 1) / F.lit(totals.other_users + 1)
+    found = usage.where(F.col("word").isNotNull() & (F.col("matching_users") > 0) & ~F.col("word").isin(list(exclude)))
+    return found.withColumn("lift", matching / other)

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from postflow.functions.dates import reformat_created_at
 from postflow.functions.keywords import DEFAULT_KEYWORDS
-from postflow.operators import analytics, quality, statuses as st
+from postflow.functions.text import split_tokens, strip_commas
+from postflow.operators import accounts, analytics, quality, statuses as st
 from postflow.operators.keywords import match_active_keywords
 from postflow.sources.feed import read_status_feed
 from postflow.sources.tables import read_table
+from postflow.workspace import new_folder
 
 
 def _parsed(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,3 +204,26 @@ def dynamic_keyword_filter(spark: SparkSession, folder: str) -> DataFrame:
     )
     table = read_table(spark, folder, "track_keywords")
     return match_active_keywords(english, table, st.STATUS_TEXTS).select("seq", "keyword")
+
+
+def user_profile_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each posting account's profile, with the time it was valid."""
+    return accounts.profile_history(dedup_feed_statuses(spark, folder))
+
+
+def author_influence(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts scored by who retweets them."""
+    return accounts.influence(accounts.retweet_links(dedup_feed_statuses(spark, folder)))
+
+
+def keyword_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that set statuses about the tracked keywords apart from other English ones."""
+    labelled = st.with_ingest_outcome(read_status_feed(spark, folder))
+    matching = F.col("outcome") == "kept"
+    chosen = labelled.where(matching | ((F.col("outcome") == "no_keyword") & st.has_text()))
+    tokens = split_tokens(strip_commas("resolved_text"))
+    words = chosen.where(F.col("user_id").isNotNull()).select("user_id", matching.alias("matching"), tokens.alias("words"))
+    usage = analytics.users_per_word(words)
+    path = new_folder(spark, "users-per-word")
+    usage.write.parquet(path)
+    return analytics.word_lift(spark.read.schema(usage.schema).parquet(path), DEFAULT_KEYWORDS)

@@ -13,12 +13,14 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postflow.functions.json import utc_date
 from postflow.operators import records as rec
 from postflow.plans import feed, jobs, search, topic
 from postflow.sinks.bulk import FileBulkTransport
 from postflow.sinks.topic import topic_records, write_topic
 from postflow.sources.feed import read_status_feed
-from postflow.sources.tables import table_path
+from postflow.sources.tables import read_table, table_path
+from postflow.streaming.runners import read_sink
 from postflow.workspace import new_folder, qualified
 
 log = logging.getLogger(__name__)
@@ -93,6 +95,35 @@ def clean_topic_to_lake(spark: SparkSession, folder: str, lake: str | None = Non
     return spark.read.parquet(lake)
 
 
+def release_cleaned_days(
+    spark: SparkSession, folder: str, lake: str | None = None, held: str | None = None, min_usable: float = 0.95
+) -> DataFrame:
+    """Append the cleaned records of days that are usable enough to the lake table.
+
+    A day passes if cleaning keeps at least ``min_usable`` of its records. The cleaned
+    records of other days go to the ``held`` table. Records that a table already has
+    are not appended again. Returns the verdict on every day.
+    """
+    log_records = rec.of_topics(read_table(spark, folder, "topic_log"), "tweets")
+    day = utc_date("timestamp").alias("day")
+    cleaned = rec.clean_records(log_records, ("partition", "offset", "timestamp"))
+    staged = _appended(cleaned.select(day, "partition", "offset", *rec.CLEAN_COLUMNS), new_folder(spark, "cleaned-days"))
+    usable = staged.groupBy("day").agg(F.count(F.lit(1)).alias("usable"))
+    verdicts = (
+        log_records.groupBy(day)
+        .agg(F.count(F.lit(1)).alias("records"))
+        .join(usable, "day", "left")
+        .select("day", "records", F.coalesce("usable", F.lit(0)).alias("usable"))
+        .withColumn("released", F.col("usable") / F.col("records") >= min_usable)
+    )
+    days = _appended(verdicts, new_folder(spark, "day-verdicts"))
+    for passed, table in ((True, lake or new_folder(spark, "cleaned")), (False, held or new_folder(spark, "held-back"))):
+        of_days = staged.join(F.broadcast(days.where(F.col("released") == passed).select("day")), "day").drop("day")
+        known = read_sink(spark, table, of_days.schema).select("partition", "offset")
+        of_days.join(known, ["partition", "offset"], "left_anti").write.mode("append").parquet(table)
+    return days
+
+
 def clean_observed_counts(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
     """One row: tweets records kept and dropped, counted while the clean job appends."""
     counts = jobs.run_clean(spark, table_path(folder, "topic_log"), lake or new_folder(spark, "cleaned"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postflow.operators import records as rec, search
 from postflow.operators.analytics import cleaned_day
-from postflow.sinks.bulk import FileBulkTransport, send_bulk
+from postflow.sinks.bulk import FileBulkTransport, request_bodies, send_bulk
 from postflow.sources.tables import read_table
 from postflow.workspace import new_folder, qualified
 
@@ -102,3 +102,10 @@ def bulk_index_documents(spark: SparkSession, folder: str, transport=None) -> Da
     stored = new_folder(spark, "bulk-outcomes")
     outcomes.write.parquet(stored)
     return spark.read.parquet(stored)
+
+
+def bulk_request_bodies(
+    spark: SparkSession, folder: str, max_documents: int = 500, max_bytes: int = 104_857_600
+) -> DataFrame:
+    """The export's backfill actions packed into ready-to-send request bodies."""
+    return request_bodies(search.export_actions(_export(spark, folder)), max_documents, max_bytes)

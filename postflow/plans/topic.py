@@ -14,7 +14,7 @@ from postflow.functions.json import utc_date
 from postflow.functions.keywords import DEFAULT_KEYWORDS
 from postflow.functions.text import normalize_text as normalize, split_tokens as tokens
 from postflow.functions.text import strip_commas as no_commas, strip_urls_nonletters as no_links
-from postflow.operators import analytics, offsets, quality, records as rec, upserts
+from postflow.operators import analytics, backlog, offsets, quality, records as rec, upserts
 from postflow.sinks.console import printed
 from postflow.sources.tables import read_table
 from postflow.sources.topic import read_topic as _read_topic
@@ -147,6 +147,16 @@ def commit_regressions(spark: SparkSession, folder: str) -> DataFrame:
     return offsets.commit_regressions(read_table(spark, folder, "offset_commits"))
 
 
+def consumer_lag_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Backlog of each consumer group and partition at every commit."""
+    return backlog.lag_trend(read_table(spark, folder, "offset_commits"), _log(spark, folder))
+
+
+def reprocessed_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Records that a consumer group read again after its position moved back."""
+    return backlog.reprocessed_records(read_table(spark, folder, "offset_commits"), _log(spark, folder))
+
+
 def replay_from_time(
     spark: SparkSession, folder: str, topic: str = "tweets", t: str | dt.datetime = T_DEFAULT
 ) -> DataFrame:

@@ -17,7 +17,7 @@ import json
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pandas as pd
@@ -163,7 +163,7 @@ def _send_chunk(transport, rows: list[dict], max_retries: int, backoff: float) -
     return results
 
 
-def _chunks(rows: list[dict], max_rows: int, max_bytes: int) -> Iterator[list[dict]]:
+def _chunks(rows: Iterable[dict], max_rows: int, max_bytes: int) -> Iterator[list[dict]]:
     """Cut rows into requests within both limits; a document over ``max_bytes`` goes alone."""
     chunk, size = [], 0
     for row in rows:
@@ -203,3 +203,21 @@ def send_bulk(
                 yield out
 
     return actions.mapInPandas(run, schema)
+
+
+def request_bodies(actions: DataFrame, max_documents: int = 500, max_bytes: int = 104_857_600) -> DataFrame:
+    """Pack actions into bulk request bodies within both limits, one row per request.
+
+    Each task packs its own actions, so only its last request may be small. A document
+    over ``max_bytes`` goes alone.
+    """
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        first = TaskContext.get().partitionId() << 33
+        rows = (row for batch in batches for row in batch.to_dict("records"))
+        for n, chunk in enumerate(_chunks(rows, max_documents, max_bytes)):
+            body = bulk_body(chunk)
+            request = {"request": first + n, "documents": len(chunk), "bytes": len(body), "body": body.decode("utf-8")}
+            yield pd.DataFrame([request])
+
+    return actions.mapInPandas(pack, "request bigint, documents int, bytes bigint, body string")
