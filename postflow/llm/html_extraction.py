@@ -1,7 +1,7 @@
 """Main text of web pages, by markup and by comparison with the nearest page.
 
 Markup settles most of a page: menus, footers, forms, adverts and the like go,
-and what an article element holds stays. The lines that markup does not settle
+and what an article or main element holds stays. The lines that markup does not settle
 are compared with the page of the same host whose URL path is nearest: lines in
 the longest common subsequence of both pages are the site's template and go.
 A neighbour that shares every line is a copy of the page and tells nothing.
@@ -145,12 +145,10 @@ def _nearness(one: tuple[str, str], other: tuple[str, str]) -> int:
 
 def main_text(lines: list[tuple[str, bool]], neighbour: list[tuple[str, bool]] | None) -> str:
     """The lines that are neither ruled out nor shared with the neighbour."""
-    if any(inside for _, inside in lines):
-        lines = [x for x in lines if x[1]]
     loose = [i for i, (_, inside) in enumerate(lines) if not inside]
-    if loose and neighbour:
+    if loose and neighbour and neighbour != lines:
         shared = common_lines([lines[i][0] for i in loose], [line for line, inside in neighbour if not inside])
-        if len(shared) < len(loose):
+        if len(shared) < len(lines):
             gone = {loose[i] for i in shared}
             lines = [x for i, x in enumerate(lines) if i not in gone]
     return "\n".join(line for line, _ in lines)

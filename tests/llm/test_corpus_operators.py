@@ -221,6 +221,16 @@ def test_main_text_of_pages(spark):
     assert got == {1: "First & own line", 2: "Second own line", 3: "T\na\nb", 4: "", 5: "<tag> and text"}
 
 
+def test_lines_beside_an_article_are_compared(spark):
+    menu = "<div>Top stories</div><div>All topics</div>"
+    rows = [
+        (i, f"http://h.org/{i}", f"{menu}<article>Same teaser</article><div>Body {i}</div>") for i in range(2)
+    ]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    got = {r.page_id: r.text for r in html_extraction.extract(pages).collect()}
+    assert got == {0: "Same teaser\nBody 0", 1: "Same teaser\nBody 1"}
+
+
 def test_language_model_scores_match_brute_force(docs, monkeypatch):
     monkeypatch.setattr(lm_scoring, "FREQUENT", 1)
     texts = [SPACED.findall(_lower(t)) for t in TEXTS]
