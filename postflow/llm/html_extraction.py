@@ -1,28 +1,35 @@
 """Main text of web pages, by markup and by comparison with the nearest page.
 
 Markup settles most of a page: menus, footers, forms, adverts and the like go,
-and what an article or main element holds stays. The lines that markup does not settle
-are compared with the page of the same host whose URL path is nearest: lines in
-the longest common subsequence of both pages are the site's template and go.
-A neighbour that shares every line is a copy of the page and tells nothing.
-
-Pages are range-partitioned by host, path and id, so a large host is spread over
-many tasks; a page is compared with the pages beside it in its task. A null page
-has an empty text, a null URL an empty host and path.
+and what an article or main element holds stays. The lines that markup does not
+settle are compared with the page of the same host whose URL path is nearest: lines
+in the longest common subsequence of both pages are the site's template and go.
+
+Pages of a host with the same lines are copies. They stand together in the order of
+paths, are compared with the nearest page that differs, and so get the same text.
+Pages are range-partitioned in that order, so a large host is spread over many
+tasks; the pages that a range needs from its neighbours are sent to it as well. A
+null page has an empty text, a null URL an empty host and path.
 """
 
 from __future__ import annotations
 
 import bisect
 import html as entities
+import os
 import re
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postflow.llm.storage import stored
+
+#: Contents with copies under several paths whose first paths are sent to every executor.
+BROADCAST_COPIES = 500_000
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)"
     r"|<(script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|$)"
@@ -143,48 +150,142 @@ def _nearness(one: tuple[str, str], other: tuple[str, str]) -> int:
     return next((i for i in range(n) if one[1][i] != other[1][i]), n)
 
 
-def main_text(lines: list[tuple[str, bool]], neighbour: list[tuple[str, bool]] | None) -> str:
-    """The lines that are neither ruled out nor shared with the neighbour."""
+def main_text(lines: list[tuple[str, bool]], neighbours: list[list[tuple[str, bool]]]) -> str:
+    """The lines that are in a content element or not shared with the nearest neighbour.
+
+    ``neighbours`` are the differing pages on both sides, nearest first. One that holds
+    every line of a page without content elements may be a longer version of it, so
+    the other one decides; where both do, the page has no text of its own.
+    """
     loose = [i for i, (_, inside) in enumerate(lines) if not inside]
-    if loose and neighbour and neighbour != lines:
+    gone = set(loose) if len(neighbours) > 1 else set()
+    for neighbour in neighbours if loose else []:
         shared = common_lines([lines[i][0] for i in loose], [line for line, inside in neighbour if not inside])
         if len(shared) < len(lines):
             gone = {loose[i] for i in shared}
-            lines = [x for i, x in enumerate(lines) if i not in gone]
-    return "\n".join(line for line, _ in lines)
+            break
+    return "\n".join(line for i, (line, _) in enumerate(lines) if i not in gone)
+
+
+def _packed(lines: list[tuple[str, bool]]) -> str:
+    return "\n".join("+-"[not inside] + line for line, inside in lines)
+
+
+def _unpacked(lines: str) -> list[tuple[str, bool]]:
+    return [(line[1:], line[0] == "+") for line in lines.split("\n")] if lines else []
+
+
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lines = pa.array([_packed(page_lines(page.as_py() or "")) for page in batch["html"]], pa.string())
+        yield batch.set_column(batch.schema.get_field_index("html"), "lines", lines)
+
+
+#: Where a page stands: host, first path of its content, content, and what spreads its copies.
+_PLACE = ["host", "path", "content", "copy"]
+
+
+def _places(batch: pa.RecordBatch) -> list[tuple]:
+    return list(zip(*(batch[x].to_pylist() for x in _PLACE), strict=True))
+
+
+def _range_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One place each of the first two contents of a sorted range, then of the last two."""
+    first: list[tuple] = []
+    last: list[tuple] = []
+    for batch in batches:
+        for place in _places(batch):
+            if not last or last[-1][:3] != place[:3]:
+                first = [*first, place][:2]
+                last = [*last, place][-2:]
+    if first:
+        columns = [pa.array(list(x)) for x in zip(*first, *last, strict=True)]
+        at_end = pa.array([False] * len(first) + [True] * len(last))
+        yield pa.RecordBatch.from_arrays([*columns, at_end], names=[*_PLACE, "at_end"])
+
+
+def _ranges(places: DataFrame, n_parts: int) -> tuple[list[tuple], dict[tuple, list[int]]]:
+    """(first place of each range; for some places, the other ranges that need the page there)."""
+    ends = (
+        places.repartitionByRange(n_parts, *_PLACE)
+        .sortWithinPartitions(*_PLACE)
+        .mapInArrow(_range_ends, "host string, path string, content bigint, copy bigint, at_end boolean")
+        .withColumn("part", F.spark_partition_id())
+    )
+    found: dict[int, tuple[list, list]] = defaultdict(lambda: ([], []))
+    for row in ends.collect():
+        found[row["part"]][row["at_end"]].append(tuple(row[x] for x in _PLACE))
+    ranges = sorted((sorted(first), sorted(last)) for first, last in found.values())
+    return [first[0] for first, _ in ranges], _needed(ranges)
+
+
+def _needed(ranges: list[tuple[list[tuple], list[tuple]]]) -> dict[tuple, list[int]]:
+    """For each range, the nearest pages outside it that differ from its first and its last page."""
+    needed: dict[tuple, list[int]] = defaultdict(list)
+    near: list[tuple] = []
+    for part, (first, last) in enumerate(ranges):
+        for place in [x for x in near if x[:3] != first[0][:3]][-1:]:
+            needed[place].append(part)
+        near = [*(x for x in near if x[:3] != last[0][:3]), *last][-2:]
+    near = []
+    for part, (first, last) in reversed(list(enumerate(ranges))):
+        for place in [x for x in near if x[:3] != last[-1][:3]][:1]:
+            needed[place].append(part)
+        near = [*first, *(x for x in near if x[:3] != first[-1][:3])][:2]
+    return dict(needed)
+
+
+def _deal(starts: list[tuple], needed: dict[tuple, list[int]]) -> Callable:
+    """Send each page to its range, and to the ranges that need it for comparison only."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            places = _places(batch)
+            rows = [(i, max(bisect.bisect_right(starts, x) - 1, 0), True) for i, x in enumerate(places)]
+            rows += [(i, part, False) for i, x in enumerate(places) for part in needed.get(x, ())]
+            if rows:
+                at, parts, own = zip(*rows, strict=True)
+                sent = pa.Table.from_batches([batch]).take(pa.array(at)).append_column("part", pa.array(parts, pa.int32()))
+                yield from sent.append_column("own", pa.array(own)).to_batches()
+
+    return deal
+
+
+def _nearness(one: tuple, other: tuple) -> int:
+    """Characters that two paths of a host begin with in common."""
+    return len(os.path.commonprefix([one[1], other[1]]))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts of the pages of a sorted range; ``before`` and ``current`` are (place, lines, copies)."""
     before = current = None
 
-    def finish(page: tuple, following: tuple | None) -> tuple:
-        sides = [x for x in (before, following) if x and _nearness(x[0], page[0]) >= 0]
-        nearest = max(sides, key=lambda x: _nearness(x[0], page[0]), default=None)
-        text = main_text(page[1], nearest and nearest[1])
-        return page[2], page[3], text, len(text)
-
-    def send(rows: list[tuple], kind: pa.DataType) -> pa.RecordBatch:
-        columns = zip(*rows, strict=True)
-        kinds = (kind, pa.string(), pa.string(), pa.int64())
-        return pa.RecordBatch.from_arrays(
-            [pa.array(list(x), t) for x, t in zip(columns, kinds, strict=True)],
-            names=["page_id", "url", "text", "n_chars"],
-        )
-
-    kind = pa.int64()
+    def finish(following: tuple | None) -> Iterator[pa.RecordBatch]:
+        place, lines, copies = current
+        sides = [x for x in (before, following) if x and x[0][0] == place[0]]
+        sides.sort(key=lambda x: -_nearness(x[0], place))
+        text = main_text(lines, [x[1] for x in sides]) if copies else ""
+        for start in range(0, len(copies), 1000):
+            ids, urls = zip(*copies[start : start + 1000], strict=True)
+            n = len(ids)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(ids, kind), pa.array(urls, pa.string()), pa.array([text] * n), pa.array([len(text)] * n)],
+                names=["page_id", "url", "text", "n_chars"],
+            )
+
     for batch in batches:
-        kind, rows = batch["page_id"].type, []
-        names = ("host", "path", "html", "page_id", "url")
-        for host, path, page, page_id, url in zip(*(batch[x] for x in names), strict=True):
-            key = (host.as_py(), path.as_py())
-            following = (key, page_lines(page.as_py() or ""), page_id.as_py(), url.as_py())
-            if current:
-                rows.append(finish(current, following))
-            before, current = current, following
-        if rows:
-            yield send(rows, kind)
+        kind = batch["page_id"].type
+        rows = zip(_places(batch), *(batch[x] for x in ("lines", "own", "page_id", "url")), strict=True)
+        for (*place, _), lines, own, page_id, url in rows:
+            if not current or current[0] != place:
+                following = (place, _unpacked(lines.as_py()), [])
+                if current:
+                    yield from finish(following)
+                before, current = current, following
+            if own.as_py():
+                current[2].append((page_id.as_py(), url.as_py()))
     if current:
-        yield send([finish(current, None)], kind)
+        yield from finish(None)
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -197,8 +298,28 @@ def extract(pages: DataFrame) -> DataFrame:
         "page_id", F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"),
     )
     kind = pages.schema["page_id"].dataType.simpleString()
+    parsed = placed.mapInArrow(_parse, f"host string, path string, page_id {kind}, url string, lines string")
+    parsed = parsed.select("*", F.xxhash64("lines").alias("content"), F.xxhash64("page_id", "url").alias("copy"))
+    # Only the places are stored: to parse the pages again costs less than to keep their lines on disk.
+    places = stored(parsed.select(*_PLACE), "page-places")
+    moved = places.groupBy("host", "content").agg(F.min("path").alias("first"), F.max("path").alias("last"))
+    moved = stored(moved.where("first < last").drop("last"), "page-copies")
+    if moved.count() <= BROADCAST_COPIES:
+        moved = F.broadcast(moved)
+
+    def in_order(rows: DataFrame) -> DataFrame:
+        return rows.join(moved, ["host", "content"], "left").withColumn("path", F.coalesce("first", "path"))
+
+    n_parts = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    starts, needed = _ranges(in_order(places).select(*_PLACE), n_parts)
+    names = [*_PLACE, "page_id", "url", "lines"]
+    dealt = in_order(parsed).select(*names).mapInArrow(
+        _deal(starts, needed),
+        f"host string, path string, content bigint, copy bigint, page_id {kind}, url string, lines string,"
+        " part int, own boolean",
+    )
     return (
-        placed.repartitionByRange("host", "path", "page_id")
-        .sortWithinPartitions("host", "path", "page_id")
+        dealt.repartitionById(n_parts, F.col("part"))
+        .sortWithinPartitions(*_PLACE)
         .mapInArrow(_extract, f"page_id {kind}, url string, text string, n_chars bigint")
     )

@@ -231,6 +231,24 @@ def test_lines_beside_an_article_are_compared(spark):
     assert got == {0: "Same teaser\nBody 0", 1: "Same teaser\nBody 1"}
 
 
+@pytest.mark.parametrize("n_parts", [1, 8])
+def test_copies_of_a_page_get_one_text_in_any_partitioning(spark, n_parts):
+    def page(i):
+        return f"<div>Top stories</div><div>Body {i}</div><div>Imprint</div>"
+
+    rows = [(i, f"http://h.org/a?from={i}", page("a")) for i in range(30)]
+    rows += [(30 + i, f"http://h.org/b/{i}", page(i)) for i in range(30)]
+    rows += [(60, "http://h.org/z", page("a")), (61, "http://other.org/a", page("a"))]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n_parts))
+    try:
+        got = {r.page_id: r.text for r in html_extraction.extract(pages).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    bodies = ["Body a"] * 30 + [f"Body {i}" for i in range(30)] + ["Body a", "Top stories\nBody a\nImprint"]
+    assert got == dict(enumerate(bodies))
+
+
 def test_language_model_scores_match_brute_force(docs, monkeypatch):
     monkeypatch.setattr(lm_scoring, "FREQUENT", 1)
     texts = [SPACED.findall(_lower(t)) for t in TEXTS]
