@@ -202,6 +202,14 @@ def test_site_boilerplate_goes_and_copies_do_not_count(spark):
         assert (got[doc_id].text, got[doc_id].n_removed) == (expected, int(doc_id < 30))
 
 
+def test_small_sites_lose_their_boilerplate(spark):
+    pages = [(i, f"Menu\nown line {i}", "small") for i in range(5)]
+    pages += [(10 + i, f"{'Menu' if i < 9 else 'Other'}\nown line {i}", "medium") for i in range(60)]
+    docs = spark.createDataFrame(pages, "doc_id bigint, text string, source string")
+    got = {r.row.doc_id: r.text for r in line_dedup.without_boilerplate(docs).collect()}
+    assert got == {doc_id: text.split("\n")[1] for doc_id, text, _ in pages}
+
+
 def test_main_text_of_pages(spark):
     menu = "<div>Top stories</div><div>All topics</div>"
     rows = [
