@@ -9,8 +9,8 @@ Both count tables are spread over partitions by hash. The pairs of every documen
 to the table of pairs, which settles whether the previous word's count or the word's
 own is needed; that one goes to the table of words, and documents sum up the parts.
 Words and pairs above one in ``FREQUENT`` would all meet in a few partitions. Their
-counts, read from two small tables of hashed counts, are known to every task instead,
-with an error below ``FREQUENT`` / 2**18.
+exact counts are known to every task instead: a small table of hashed counts tells
+which words and pairs can be frequent, and only those are counted one by one.
 
 A word is a run of characters other than white space, in lower case. Null and empty
 texts have no score (null).
@@ -19,6 +19,7 @@ texts have no score (null).
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,10 +37,33 @@ _PAIR = np.dtype([("previous", "<u4"), ("word", "<u4"), ("doc", "<i8"), ("n", "<
 _COUNT = np.dtype([("word", "<u4"), ("n", "<u8")])
 #: ``n`` log counts to add to the document; below zero, to take off.
 _NEED = np.dtype([("word", "<u4"), ("doc", "<i8"), ("n", "<i4")])
+_KEY_COUNT = np.dtype([("key", "<u8"), ("n", "<u8")])
 _SUM = np.dtype([("doc", "<i8"), ("words", "<u4"), ("score", "<f8")])
 _PAIRS, _COUNTS, _NEEDS, _SUMS = range(4)
 
 
+class Counts(NamedTuple):
+    """Keys in order and how often the corpus holds each."""
+
+    keys: np.ndarray
+    n: np.ndarray
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        """The count of each key; 0 for unknown ones."""
+        if not len(self.keys):
+            return np.zeros(len(keys), np.int64)
+        at = np.minimum(np.searchsorted(self.keys, keys.astype(np.uint64)), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.n[at], 0)
+
+
+class Frequent(NamedTuple):
+    """The frequent words and pairs, and the number of all words."""
+
+    words: Counts
+    pairs: Counts
+    total: int
+
+
 def _word_pairs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """(text, previous word, word) at every word but a text's first; all words; words by text."""
     data = T.LOWER[data]
@@ -80,14 +104,66 @@ def _add_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int64)), pa.array(counts)], names=["slot", "n"])
 
 
-def _frequent(texts: DataFrame, n_parts: int) -> np.ndarray:
-    """Hashed counts of words and pairs, zero unless frequent; then the number of words."""
+def _count_keys(possible: np.ndarray, n_parts: int) -> Callable:
+    """Count the words and pairs whose slot is ``possible``, each by its own hash."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = [np.zeros(0, _KEY_COUNT), np.zeros(0, _KEY_COUNT)]
+        for batch in batches:
+            for _, _, data, offsets in T.blocks(batch["text"], 8 * T.BLOCK_BYTES):
+                _, previous, word, words, _ = _word_pairs(data, offsets)
+                for kind, keys in enumerate((words.astype(np.uint64), _joined(previous, word))):
+                    values, counts = np.unique(keys[possible[kind][_slot(keys)]], return_counts=True)
+                    tables[kind] = _added(
+                        np.append(tables[kind]["key"], values), np.append(tables[kind]["n"], counts.astype(np.uint64))
+                    )
+        for kind, table in enumerate(tables):
+            yield from packed.rows(packed.deal(kind, table, packed.part_of(table["key"], n_parts)))
+
+    return count
+
+
+def _added(keys: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """One record per key."""
+    values, counts, _ = _totals(keys, n)
+    out = np.zeros(len(values), _KEY_COUNT)
+    out["key"], out["n"] = values, counts
+    return out
+
+
+def _frequent_keys(least: float) -> Callable:
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for kind, blobs in packed.gathered(batches).items():
+            table = packed.unpack(_KEY_COUNT, blobs)
+            table = _added(table["key"], table["n"])
+            table = table[table["n"] >= least]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([kind] * len(table), pa.int32()), pa.array(table["key"].view(np.int64)),
+                 pa.array(table["n"].astype(np.int64))],
+                names=["kind", "key", "n"],
+            )
+
+    return add
+
+
+def _frequent(texts: DataFrame, n_parts: int) -> Frequent:
+    """Exact counts of the words and pairs above one in ``FREQUENT``."""
     counted = packed.met(n_parts, texts.mapInArrow(_count_slots(n_parts), packed.SCHEMA))
     rows = counted.mapInArrow(_add_slots, "slot bigint, n bigint").toPandas()
     counts = np.zeros(2 * _SLOTS, np.int64)
     counts[rows["slot"]] = rows["n"]
     total = int(counts[:_SLOTS].sum())
-    return np.append(np.where(counts * FREQUENT >= max(total, 1), counts, 0), total)
+    least = max(total, 1) / FREQUENT
+    possible = (counts >= least).reshape(2, _SLOTS)
+    counted = packed.met(n_parts, texts.mapInArrow(_count_keys(possible, n_parts), packed.SCHEMA))
+    rows = counted.mapInArrow(_frequent_keys(least), "kind int, key bigint, n bigint").toPandas()
+    found = []
+    for kind in range(2):
+        own = rows[rows["kind"] == kind]
+        keys = own["key"].to_numpy(np.int64).view(np.uint64)
+        order = np.argsort(keys)
+        found.append(Counts(keys[order], own["n"].to_numpy(np.int64)[order]))
+    return Frequent(*found, total)
 
 
 def _summed(doc: np.ndarray, score: np.ndarray, words: np.ndarray | int = 0) -> np.ndarray:
@@ -107,9 +183,9 @@ def _needs(pairs: np.ndarray, seen: np.ndarray) -> np.ndarray:
     return out
 
 
-def _settled(needs: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _settled(needs: np.ndarray, frequent: Frequent) -> tuple[np.ndarray, np.ndarray]:
     """(needs of rare words, sums by document of what frequent words answer)."""
-    known = frequent[_slot(needs["word"])]
+    known = frequent.words.of(needs["word"])
     common = known > 0
     return needs[~common], _summed(needs["doc"][common], needs["n"][common] * np.log(known[common]))
 
@@ -120,8 +196,8 @@ def _pair_scores(pairs: np.ndarray, others: np.ndarray, total: int) -> np.ndarra
     return pairs["n"] * np.where(others > 0, seen, np.log(BACKOFF) - np.log(max(total, 1)))
 
 
-def _explode(frequent: np.ndarray, n_parts: int) -> Callable:
-    total = int(frequent[-1])
+def _explode(frequent: Frequent, n_parts: int) -> Callable:
+    total = frequent.total
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -136,7 +212,7 @@ def _explode(frequent: np.ndarray, n_parts: int) -> Callable:
                 pairs = np.zeros(len(at), _PAIR)
                 pairs["previous"], pairs["word"], pairs["doc"] = previous[at], word[at], ids[a:b][text_of[at]]
                 pairs["n"] = np.diff(np.append(at, len(order)))
-                known = frequent[_SLOTS + _slot(_joined(pairs["previous"], pairs["word"]))]
+                known = frequent.pairs.of(_joined(pairs["previous"], pairs["word"]))
                 # A pair that only this text repeats is not frequent.
                 common = (known - pairs["n"].astype(np.int64)) * FREQUENT >= max(total, 1)
                 own = pairs[common]
@@ -166,8 +242,8 @@ def _totals(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
     return values, np.bincount(at, n, minlength=len(values)).astype(np.int64), at
 
 
-def _join_pairs(frequent: np.ndarray, n_parts: int) -> Callable:
-    total = int(frequent[-1])
+def _join_pairs(frequent: Frequent, n_parts: int) -> Callable:
+    total = frequent.total
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = packed.gathered(batches)

@@ -272,6 +272,16 @@ def test_language_model_scores_match_brute_force(docs, monkeypatch):
         assert (row.score is None) if not own else row.score == pytest.approx(total / len(own))
 
 
+def test_rare_words_do_not_get_the_counts_of_frequent_ones(spark, monkeypatch):
+    words = [f"rare{i}" for i in range(20_000)] + [f"often{i % 200}" for i in range(4000)]
+    words = [words[i] for i in np.random.default_rng(3).permutation(len(words))]
+    rows = [(i, " ".join(words[i::20])) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    got = {r.doc_id: r.score for r in lm_scoring.score(docs).collect()}
+    monkeypatch.setattr(lm_scoring, "FREQUENT", 1)
+    assert got == pytest.approx({r.doc_id: r.score for r in lm_scoring.score(docs).collect()}, rel=1e-9)
+
+
 def test_secrets_are_told_from_numbers(spark):
     # The credentials are made up for this test.
     digits = _random.integers(0, 16, (120, 40))
