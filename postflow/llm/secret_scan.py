@@ -7,7 +7,7 @@ character transitions, how much of it dictionary words cover, the path it was fo
 under and the words next to it.
 
 Null texts have no candidates; a null path counts as an empty one. A value that a
-document repeats is one finding, judged where it stands first.
+document repeats is one finding, judged at every place and rated by the highest.
 """
 
 from __future__ import annotations
@@ -27,8 +27,13 @@ TRAINING_ROWS = 20_000
 DICTIONARY_WORDS = 1000
 TREES, DEPTH, SEED = 30, 6, 7
 
-_CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{16,}"
 _KEY_WORDS = r"(?i)(token|secret|passw|pwd|credential|api|auth|bearer|private|access|key)"
+#: Group 1 is the text before a value, group 2 the value, group 3 the text after it.
+_BEFORE, _AFTER = r"(?<=(^[\s\S]{0,39}|[\s\S]{40}))", r"(?=([\s\S]{0,20}))"
+_LONG_RUN = (
+    r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[A-Za-z0-9+/_=-]{16})"
+    + _BEFORE + r"([A-Za-z0-9+/_=-]++)" + _AFTER
+)
 _TEST_PATH = r"(?i)(^|[^a-z])(tests?|examples?|samples?|docs?|mocks?|fixtures?)([^a-z]|$)"
 FEATURES = [
     "length", "digit_share", "upper_share", "distinct_share", "class_changes", "usual_pairs",
@@ -37,24 +42,25 @@ FEATURES = [
 
 
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
-    """(doc_id, path, value, before, after, n_found): one row per document and value."""
-    around = F.expr(
-        """transform(array_distinct(found), v -> named_struct(
-            'value', v,
-            'before', substring(text, greatest(locate(v, text) - 40, 1), least(locate(v, text) - 1, 40)),
-            'after', substring(text, locate(v, text) + length(v), 20),
-            'n_found', size(filter(found, other -> other = v))))"""
-    )
+    """(doc_id, path, value, before, after, n_found): one row per document, value and surroundings.
+
+    ``n_found`` is how often the document holds the value.
+    """
+    text = F.col("text").cast("string")
+
+    def places(pattern: str) -> Column:
+        before, value, after = (F.regexp_extract_all(text, F.lit(pattern), F.lit(i)) for i in (1, 2, 3))
+        return F.arrays_zip(value.alias("value"), before.alias("before"), after.alias("after"))
+
+    found = F.array_distinct(places(_LONG_RUN))
+    without = F.length(F.replace("text", "place.value", F.lit("")))
     return (
         docs.select(
-            "doc_id",
-            F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"),
-            F.col("text").cast("string").alias("text"),
-            F.regexp_extract_all(F.col("text").cast("string"), F.lit(_CANDIDATE), F.lit(0)).alias("found"),
+            "doc_id", F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"), text.alias("text"),
+            F.explode(found).alias("place"),
         )
-        .where(F.size("found") > 0)
-        .select("doc_id", "path", F.explode(around).alias("finding"))
-        .select("doc_id", "path", "finding.*")
+        .withColumn("n_found", ((F.length("text") - without) / F.length("place.value")).cast("int"))
+        .select("doc_id", "path", "place.*", "n_found")
     )
 
 
@@ -79,7 +85,7 @@ def with_features(found: DataFrame, words: list[str]) -> DataFrame:
     def flag(column: str, pattern: str) -> Column:
         return F.col(column).rlike(pattern).cast("double")
 
-    steps = F.sequence(F.lit(1), length - 1)
+    steps = F.sequence(F.lit(1), F.greatest(length - 1, F.lit(1)))
     lower = F.lower("value")
     runs = F.regexp_extract_all(lower, F.lit("[a-z]{2,}"), F.lit(0))
     known = F.filter(runs, lambda run: F.array_contains(strings(words), run))
@@ -107,7 +113,7 @@ def train(findings: DataFrame, sample: int = TRAINING_ROWS) -> PipelineModel:
     rows = (
         findings.where("is_secret IS NOT NULL")
         .withColumn("label", F.col("is_secret").cast("double"))
-        .orderBy(F.xxhash64("doc_id", "value"), "doc_id", "value")
+        .orderBy(F.xxhash64("doc_id", "value"), "doc_id", "value", "before", "after")
         .limit(sample)
         .select("label", *FEATURES)
     )
@@ -124,7 +130,7 @@ def scan(docs: DataFrame, labelled: DataFrame, path: str = "source") -> DataFram
     """
     found = stored(candidates(docs, path), "candidates")
     described = with_features(found, dictionary(found))
-    known = labelled.select("doc_id", "value", "is_secret").dropDuplicates(["doc_id", "value"])
+    known = labelled.groupBy("doc_id", "value").agg(F.max("is_secret").alias("is_secret"))
     judged = stored(described.join(known, ["doc_id", "value"], "left"), "findings")
     if judged.where("is_secret IS NOT NULL").isEmpty():
         scored = judged.withColumn("probability", F.lit(None).cast("double"))
@@ -133,6 +139,7 @@ def scan(docs: DataFrame, labelled: DataFrame, path: str = "source") -> DataFram
         odds = vector_to_array("probability")
         # A forest that saw one class only gives a single probability for it or two.
         scored = scored.withColumn("probability", F.try_element_at(odds, F.lit(2)))
-    return scored.select(
-        "doc_id", "path", "value", "n_found", "probability", (F.col("probability") >= 0.5).alias("is_secret")
+    rated = scored.groupBy("doc_id", "path", "value").agg(
+        F.max("n_found").alias("n_found"), F.max("probability").alias("probability")
     )
+    return rated.withColumn("is_secret", F.col("probability") >= 0.5)

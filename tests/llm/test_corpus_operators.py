@@ -299,6 +299,17 @@ def test_secrets_are_told_from_numbers(spark):
     assert secret_scan.scan(docs, labelled.limit(0)).where("probability IS NOT NULL").count() == 0
 
 
+def test_repeated_values_are_judged_at_every_place(spark):
+    # The credential is made up for this test.
+    key = "0123456789abcdef0123"
+    text = f'We saw {key} in prose.\nLater token = "{key}"'
+    docs = spark.createDataFrame([(1, text, "a")], "doc_id bigint, text string, source string")
+    found = {(r.value, r.before, r.n_found) for r in secret_scan.candidates(docs).collect()}
+    assert found == {(key, "We saw ", 2), (key, text[:-21][-40:], 2)}
+    none = spark.createDataFrame([], "doc_id bigint, value string, is_secret boolean")
+    assert secret_scan.scan(docs, none).count() == 1
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id bigint, good boolean")
