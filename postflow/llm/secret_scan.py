@@ -1,7 +1,8 @@
 """Find credentials in text and tell them from harmless look-alikes.
 
 Every long run of letters, digits and key characters with a digit in it is a
-candidate. A random forest, trained on findings that people have confirmed or
+candidate, and so is every value assigned to or quoted after a word like "password",
+whatever its length and characters. A random forest, trained on findings that people have confirmed or
 rejected, gives each its probability of being a secret from its length, its
 character transitions, how much of it dictionary words cover, the path it was found
 under and the words next to it.
@@ -34,6 +35,13 @@ _LONG_RUN = (
     r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[A-Za-z0-9+/_=-]{16})"
     + _BEFORE + r"([A-Za-z0-9+/_=-]++)" + _AFTER
 )
+#: Only the key word is consumed, so that a value may hold the next one.
+_NAMED = r"(?i)(?=[tspcabk])(?:token|secret|passw|pwd|credential|api|auth|bearer|private|access|key)(?=[\w.-]{0,40}+[\"'`]?"
+_ASSIGNED = _NAMED + r"[ \t]*(?:=>|:=|={1,3}|:)[ \t]*+" + _BEFORE + r"([^\s\"'`]\S*(?<![,;]))" + _AFTER + ")"
+_QUOTED = (
+    _NAMED + r"[^\"'`\n]{0,40}(?<![A-Za-z0-9])[\"'`]" + _BEFORE
+    + "(" + "|".join(rf"(?<={q})(?!{q})[^\n]+?(?<!\\)(?={q})" for q in "\"'`") + ")" + _AFTER + ")"
+)
 _TEST_PATH = r"(?i)(^|[^a-z])(tests?|examples?|samples?|docs?|mocks?|fixtures?)([^a-z]|$)"
 FEATURES = [
     "length", "digit_share", "upper_share", "distinct_share", "class_changes", "usual_pairs",
@@ -50,9 +58,12 @@ def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
 
     def places(pattern: str) -> Column:
         before, value, after = (F.regexp_extract_all(text, F.lit(pattern), F.lit(i)) for i in (1, 2, 3))
-        return F.arrays_zip(value.alias("value"), before.alias("before"), after.alias("after"))
+        zipped = F.arrays_zip(value.alias("value"), before.alias("before"), after.alias("after"))
+        # Most texts hold none, and one search tells so instead of three.
+        none = F.array().cast("array<struct<value: string, before: string, after: string>>")
+        return F.when(text.rlike(pattern), zipped).otherwise(none)
 
-    found = F.array_distinct(places(_LONG_RUN))
+    found = F.array_distinct(F.concat(*map(places, (_LONG_RUN, _ASSIGNED, _QUOTED))))
     without = F.length(F.replace("text", "place.value", F.lit("")))
     return (
         docs.select(

@@ -310,6 +310,14 @@ def test_repeated_values_are_judged_at_every_place(spark):
     assert secret_scan.scan(docs, none).count() == 1
 
 
+def test_values_of_key_words_are_candidates(spark):
+    # The credentials are made up for this test.
+    rows = [(1, 'password = "Tr0ub4dor&3"'), (2, "pwd: hunter, then"), (3, '{"api_key": "only letters"}')]
+    docs = spark.createDataFrame([(*r, "a") for r in rows], "doc_id bigint, text string, source string")
+    values = {(r.doc_id, r.value) for r in secret_scan.candidates(docs).collect()}
+    assert values == {(1, "Tr0ub4dor&3"), (2, "hunter"), (3, "only letters")}
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id bigint, good boolean")
