@@ -22,8 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postflow.llm import text as T
-from postflow.llm.hashing import BYTE_CODES, RunHashes
 from postflow.llm.storage import stored
+from postflow.llm.words import Vocabulary, word_hashes
 
 WINDOW_WORDS = 10
 #: Share of the benchmark words around a rare word that a proximity match needs.
@@ -33,49 +33,25 @@ ITEMS_PER_BLOCK = 20_000
 _REACH = WINDOW_WORDS - 1
 
 
-def _terms(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(hash of every word, where each text's words begin)."""
-    data = T.LOWER[data]
-    starts, ends, first = T.runs(data, offsets, T.LETTERS_DIGITS)
-    return RunHashes(BYTE_CODES[data]).of(starts, ends).view(np.int64), first
-
-
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, end, data, offsets in T.blocks(batch["text"]):
-            terms, first = _terms(data, offsets)
+            terms, first = word_hashes(data, offsets)
             yield pa.RecordBatch.from_arrays(
                 [batch["item_id"][start:end], pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(terms))],
                 names=["item_id", "terms"],
             )
 
 
-class _Vocabulary:
-    """Membership of word hashes in a sorted set, most misses settled by one bit."""
-
-    def __init__(self, terms: np.ndarray):
-        self.terms = np.unique(terms)
-        self._hit = np.zeros(1 << 20, bool)
-        self._hit[self.terms & 0xFFFFF] = True
-
-    def find(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(positions in ``terms`` of members, their places in the vocabulary)."""
-        at = np.flatnonzero(self._hit[terms & 0xFFFFF])
-        place = np.searchsorted(self.terms, terms[at])
-        place[place == len(self.terms)] = 0
-        same = self.terms[place] == terms[at]
-        return at[same], place[same]
-
-
 def term_counts(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
     """How often each of the sorted, distinct ``terms`` occurs in all of ``docs``."""
-    vocabulary = _Vocabulary(terms)
+    vocabulary = Vocabulary(terms)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(vocabulary.terms), np.int64)
         for batch in batches:
             for _, _, data, offsets in T.blocks(batch["text"]):
-                _, place = vocabulary.find(_terms(data, offsets)[0])
+                _, place = vocabulary.find(word_hashes(data, offsets)[0])
                 counts += np.bincount(place, minlength=len(counts))
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["place", "n"])
@@ -100,13 +76,13 @@ def build_index(docs: DataFrame, terms: np.ndarray) -> DataFrame:
     A posting is (term, position, around): ``around`` holds the words from nine
     before the term to nine after it, null beyond the text's ends.
     """
-    vocabulary = _Vocabulary(terms)
+    vocabulary = Vocabulary(terms)
     span = np.arange(-_REACH, _REACH + 1)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end, data, offsets in T.blocks(batch["text"]):
-                found, first = _terms(data, offsets)
+                found, first = word_hashes(data, offsets)
                 at, _ = vocabulary.find(found)
                 text_of = np.searchsorted(first, at, "right") - 1
                 near = at[:, None] + span

@@ -8,16 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.llm import (
+    collocations,
     decontamination,
     html_extraction,
     line_dedup,
     lm_scoring,
     packing,
     quality_rules,
+    ranked_search,
     simhash,
     substring_dedup,
+    token_files,
 )
 from postflow.sources.tables import read_table
+from postflow.workspace import new_folder
 
 
 def good_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,3 +90,20 @@ def repeated_words_removed(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely a language model of the other documents finds each document."""
     return lm_scoring.score(read_table(spark, folder, "documents"))
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search.rank(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def token_file_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's tokens, written to token files and read back."""
+    path = new_folder(spark, "token-files")
+    token_files.write(read_table(spark, folder, "documents"), path, os.environ["TOKENIZER_DIR"])
+    return token_files.read(spark, path, with_ids=False)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of two or three words."""
+    return collocations.collocations(read_table(spark, folder, "documents"))
