@@ -36,7 +36,8 @@ TOP = 2000
 #: Bits of the map of frequent pairs that every task receives.
 MAP_BITS = 1 << 27
 _BUCKET_BITS = 1 << 15
-#: Phrases whose text is built at once.
+#: Pairs that a task counts at once, and phrases whose text it builds at once.
+_PAIRS = 1 << 22
 _TEXTS = 1 << 18
 
 _BREAKS = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
@@ -81,15 +82,24 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, _Words]]:
     ends = np.cumsum([0, *map(len, names)])
     codes = RunHashes(BYTE_CODES[np.frombuffer(b"".join(names), np.uint8)]).of(ends[:-1], ends[1:])
     codes = codes[named.indices.to_numpy()]
-    for start, end, data, offsets in T.blocks(batch["text"], 1 << 24):
+    for start, end, data, offsets in T.blocks(batch["text"], 1 << 22):
         yield batch["lang"][start:end], _Words(data, offsets, codes[start:end])
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held: list[np.ndarray] = []
+
+    def counted() -> pa.RecordBatch:
+        pairs, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *held]).view(np.int64), return_counts=True)
+        held.clear()
+        return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
+
     for batch in batches:
         for _, words in _blocks(batch):
-            pairs, n = np.unique(words.pair_hashes.view(np.int64), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(n)], names=["pair", "n"])
+            held.append(words.pair_hashes)
+            if sum(map(len, held)) > _PAIRS:
+                yield counted()
+    yield counted()
 
 
 def _map_of_pairs(texts: DataFrame, min_count: int) -> np.ndarray:
