@@ -22,7 +22,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,18 +37,36 @@ TOKENS_PER_FILE = 1 << 22
 _MAGIC = b"DACTOKEN"
 _MARKS_PER_COUNT = 1024
 _VOCABULARY = "word_bpe_49k.json"
-#: Words whose ids are remembered, and characters of a text that are split at once.
+#: Stretches and words whose ids are remembered, and characters of a text that are split at once.
 _REMEMBERED = 1 << 20
 _PIECE = 1 << 20
-# A stretch with anything but printable ASCII; else what the vocabulary takes as one word:
-# an English ending, letters, a digit, or other signs.
-_WORD = re.compile(
-    r"[!-~]*[^\t-\r -~][^\t-\r ]*|'(?:[sStTmMdD]|[rR][eE]|[vV][eE]|[lL][lL])|[A-Za-z]+|[0-9]|[!-/:-@\[-`{-~]+"
-)
+#: Anything but white space, printable ASCII and accented letters.
+_OTHER = re.compile("[^\t-\r !-~À-ÖØ-öø-ÿ]")
+#: What the vocabulary takes as one word in text without these: an English ending, letters, a digit or signs.
+_WORD = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-zß-öø-ÿ]+|[0-9]|[!-/:-@\[-`{-~]+")
 
 
-class WordTokenizer(dict):
-    """Ids of whole texts; a word that occurs again is looked up.
+# Python also splits at four control characters, which have ids of their own.
+_SPACE, _SEPARATORS = re.compile("[\t-\r ]+"), re.compile("[\x1c-\x1f]")
+
+
+class _Remembered(dict):
+    """Results of a function of short strings, so many at most."""
+
+    def __init__(self, of: Callable[[str], bytes]):
+        self._of = of
+
+    def __missing__(self, text: str) -> bytes:
+        if len(self) >= _REMEMBERED:
+            self.clear()
+        ids = self._of(text)
+        if len(text) <= 64:
+            self[text] = ids
+        return ids
+
+
+class WordTokenizer:
+    """Ids of whole texts; what occurs again is looked up.
 
     The vocabulary never joins what white space separates, and drops it.
     """
@@ -56,9 +74,12 @@ class WordTokenizer(dict):
     _known: dict[str, WordTokenizer] = {}
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_file(path)
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._letters = {i: as_bytes.pre_tokenize_str(chr(i))[0][0] for i in range(0xDF, 0x100)}
+        self._words, self._stretches = _Remembered(self._word), _Remembered(self._stretch)
 
     @classmethod
     def of(cls, path: str) -> WordTokenizer:
@@ -70,16 +91,15 @@ class WordTokenizer(dict):
     def _encode(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= _REMEMBERED:
-            self.clear()
-        if word.isascii() and word.isprintable():
-            ids = np.array([x.id for x in self._tokenizer.model.tokenize(word.lower())], "<u4").tobytes()
-        else:
-            ids = self._encode(word)
-        if len(word) <= 64:
-            self[word] = ids
-        return ids
+    def _word(self, word: str) -> bytes:
+        tokens = self._tokenizer.model.tokenize(word.translate(self._letters))
+        return np.array([x.id for x in tokens], "<u4").tobytes()
+
+    def _stretch(self, text: str) -> bytes:
+        """Ids of text without white space."""
+        if _OTHER.search(text):
+            return self._encode(text)
+        return b"".join([self._words[word] for word in _WORD.findall(text.lower())])
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of ``text``, little-endian 32-bit numbers."""
@@ -87,9 +107,11 @@ class WordTokenizer(dict):
         while start < len(text):
             end = text.find(" ", start + _PIECE)
             piece = text[start:] if end < 0 else text[start:end]
-            # The names of special tokens may stand in a text.
-            parts.append(self._encode(piece) if "<|" in piece else b"".join(map(self.__getitem__, _WORD.findall(piece))))
             start += len(piece)
+            if "<|" in piece:  # may be the name of a special token
+                parts.append(self._encode(piece))
+            else:
+                parts += map(self._stretches.__getitem__, _SPACE.split(piece) if _SEPARATORS.search(piece) else piece.split())
         return np.frombuffer(b"".join(parts), "<u4")
 
 
