@@ -116,24 +116,38 @@ class WordTokenizer:
 
 
 def _widths(ids: np.ndarray) -> list[int]:
-    """Chunk widths with which these ids take the fewest bits, marks included."""
-    longer = [int(np.count_nonzero(ids >> np.uint32(bits))) if bits < 32 else 0 for bits in range(33)]
-    longest = next(bits for bits, n in enumerate(longer) if not n) or 1
+    """Even chunk widths up to 16 with which these ids take the fewest bits, marks included.
+
+    A further level takes time to read, so it must save a quarter of a bit per token.
+    """
+    longer = [int(np.count_nonzero(ids >> np.uint32(bits))) for bits in range(0, 32, 2)] + [0]
+    longest = max(2 * longer.index(0), 2)
     best: dict[int, tuple[int, list[int]]] = {longest: (0, [])}
-    for start in range(longest - 1, -1, -1):
-        held = longer[start] if start else len(ids)
+    for start in range(longest - 2, -1, -2):
+        held = longer[start // 2] if start else len(ids)
         options = []
-        for end in range(start + 1, longest + 1):
+        for end in range(start + 2, min(longest, start + 16) + 1, 2):
             cost, rest = best[end]
-            options.append((cost + held * (end - start + (end < longest)), [end - start, *rest]))
+            options.append((cost + held * (end - start + (end < longest)) + len(ids) // 4, [end - start, *rest]))
         best[start] = min(options)
     return best[0][1]
 
 
 def _pack(values: np.ndarray, width: int) -> np.ndarray:
-    """The low ``width`` bits of each value, one after the other."""
-    bits = np.unpackbits(values.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, count=width, bitorder="little")
-    return np.packbits(bits.ravel(), bitorder="little")
+    """The low ``width`` bits of each value, one after the other; four values fill whole bytes."""
+    fours = np.zeros((-(-len(values) // 4), 4), "<u8")
+    fours.ravel()[: len(values)] = values & np.uint32((1 << width) - 1)
+    joined = np.bitwise_or.reduce(fours << np.arange(0, 4 * width, width, dtype="<u8"), axis=1)
+    return joined.view(np.uint8).reshape(-1, 8)[:, : width // 2].ravel()
+
+
+def _unpack(chunks: np.ndarray, width: int, start: int, end: int) -> np.ndarray:
+    """The values from ``start`` up to ``end`` that were packed with this width."""
+    first, last = start // 4, -(-end // 4)
+    fours = np.zeros((last - first, 8), np.uint8)
+    fours[:, : width // 2] = chunks[first * width // 2 : last * width // 2].reshape(-1, width // 2)
+    values = fours.view("<u8") >> np.arange(0, 4 * width, width, dtype="<u8") & np.uint64((1 << width) - 1)
+    return values.astype("<u4").ravel()[start - 4 * first : end - 4 * first]
 
 
 def to_bytes(place: tuple[int, int], doc_ids: np.ndarray, ends: np.ndarray, ids: np.ndarray) -> bytes:
@@ -141,7 +155,7 @@ def to_bytes(place: tuple[int, int], doc_ids: np.ndarray, ends: np.ndarray, ids:
     widths = _widths(ids)
     arrays = [np.array(place, "<i8"), doc_ids.astype("<i8"), ends.astype("<i8"), np.array(widths, np.uint8)]
     for width in widths:
-        goes_on = ids >> np.uint32(width) > 0 if width < 32 else np.zeros(len(ids), bool)
+        goes_on = ids >> np.uint32(width) > 0
         marks = np.packbits(goes_on, bitorder="little")
         counts = np.add.reduceat(goes_on, np.arange(0, len(ids), _MARKS_PER_COUNT), dtype="<u4") if len(ids) else marks
         arrays += [_pack(ids, width), marks, np.cumsum(counts, dtype="<u4") - counts]
@@ -191,12 +205,7 @@ class TokenFile:
         for width, (chunks, marks, counts) in zip(self._widths, self._levels, strict=True):
             if start == end:
                 break
-            low = start * width
-            bits = np.unpackbits(chunks[low // 8 : -(-end * width // 8)], bitorder="little")
-            bits = bits[low % 8 : low % 8 + (end - start) * width].reshape(-1, width)
-            values = np.zeros((end - start, 4), np.uint8)
-            values[:, : -(-width // 8)] = np.packbits(bits, axis=1, bitorder="little")
-            out[at] |= values.view("<u4").ravel() << np.uint32(shift)
+            out[at] |= _unpack(chunks, width, start, end) << np.uint32(shift)
             shift += width
             goes_on = np.unpackbits(marks[start // 8 : -(-end // 8)], bitorder="little")[start % 8 :][: end - start]
             block = start // _MARKS_PER_COUNT
