@@ -37,7 +37,7 @@ TOP = 2000
 MAP_BITS = 1 << 27
 _BUCKET_BITS = 1 << 15
 #: Pairs that a task counts at once, and phrases whose text it builds at once.
-_PAIRS = 1 << 22
+_PAIRS = 1 << 21
 _TEXTS = 1 << 18
 
 _BREAKS = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
@@ -82,7 +82,7 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, _Words]]:
     ends = np.cumsum([0, *map(len, names)])
     codes = RunHashes(BYTE_CODES[np.frombuffer(b"".join(names), np.uint8)]).of(ends[:-1], ends[1:])
     codes = codes[named.indices.to_numpy()]
-    for start, end, data, offsets in T.blocks(batch["text"], 1 << 22):
+    for start, end, data, offsets in T.blocks(batch["text"], 1 << 21):
         yield batch["lang"][start:end], _Words(data, offsets, codes[start:end])
 
 
