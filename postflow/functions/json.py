@@ -15,18 +15,32 @@ def decode_utf8(c: Column | str) -> Column:
     return F.try_validate_utf8(_col(c).cast("string"))
 
 
+#: Follows a text in the array that it is checked in; texts that hold it are checked another way.
+_END = "~end~"
+
+
+def _holds_end(c: Column) -> Column:
+    """Whether the text is one value and nothing else, for texts that may hold the end mark.
+
+    No text behind the value survives both as an array's only item and as an object's only field.
+    """
+    item = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), c, F.lit("]"))), "$", "array<variant>")
+    field = F.try_parse_json(F.concat(F.lit('{"v":'), c, F.lit("}")))
+    return (F.size(item) == 1) & field.isNotNull()
+
+
 def is_json(c: Column | str) -> Column:
     """Whether the text is one JSON value and nothing else.
 
     Spark's parser stops after the first value, so text behind it would pass. The
-    value is therefore parsed as an array's only item and as an object's only
-    field: no trailing text survives both. Single quotes, raw control characters
-    and repeated keys are invalid.
+    value is therefore parsed as the first item of an array whose second item is an end
+    mark: anything more or less than one value moves or loses the mark. Single quotes,
+    raw control characters and repeated keys are invalid.
     """
     c = _col(c)
-    item = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), c, F.lit("]"))), "$", "array<variant>")
-    field = F.try_parse_json(F.concat(F.lit('{"v":'), c, F.lit("}")))
-    return F.coalesce((F.size(item) == 1) & field.isNotNull(), F.lit(False))
+    marked = F.try_parse_json(F.concat(F.lit("["), c, F.lit(f',"{_END}"]')))
+    found = F.when(F.contains(c, F.lit(_END)), _holds_end(c)).otherwise(F.try_variant_get(marked, "$[1]", "string") == _END)
+    return F.coalesce(found, F.lit(False))
 
 
 def json_keys(c: Column | str) -> Column:

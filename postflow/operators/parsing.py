@@ -19,8 +19,6 @@ from postflow.functions.json import json_keys
 def parse_json_once(df: DataFrame, text: Column, schema: T.StructType, alias: str, keys_alias: str) -> DataFrame:
     """Add ``alias`` (the parsed struct) and ``keys_alias`` (top-level keys, NULL
     unless the text is a JSON object) to every row of ``df``."""
-    parsed = F.struct(
-        F.from_json(text, schema).alias(alias),
-        json_keys(text).alias(keys_alias),
-    )
-    return df.select("*", F.inline(F.array(parsed)))
+    checked = df.select("*", F.inline(F.array(F.struct(json_keys(text).alias(keys_alias)))))
+    # In a generator of its own, so that either is small enough for the JVM to compile well.
+    return checked.select("*", F.inline(F.array(F.struct(F.from_json(text, schema).alias(alias)))))

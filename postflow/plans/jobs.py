@@ -165,12 +165,13 @@ def run_ingest_backfill(
 
 def upsert_cleaned(spark: SparkSession, topic_path: str, table: str, current: str | None = None) -> str:
     """Merge the cleaned tweets records into a lake table keyed by status id
-    (newest record timestamp wins). ``current`` is the folder returned by the
-    last merge; returns the new one."""
-    from postflow.sinks.lake import merge_into
+    (newest record timestamp wins). ``current`` is the folder of an earlier merge,
+    by default the last one into this table; returns the new one."""
+    from postflow.sinks.lake import last_merge, merge_into
 
     records = spark.read.schema(schemas.TOPIC_RECORD).parquet(topic_path)
     cleaned = rec.clean_records(records, ("partition", "offset", "timestamp")).where(F.col("id").isNotNull())
+    current = current or last_merge(spark, table)
     return merge_into(spark, table, current, cleaned, ["id"], ["timestamp", "partition", "offset"])
 
 
@@ -178,15 +179,20 @@ def upsert_users(spark: SparkSession, topic_path: str, table: str) -> str:
     """Merge registered users into a table keyed by trimmed, lower-cased email;
     returns the folder of the merged table.
 
-    Every batch is appended to the table's own log of user records. The merge
-    counts each position of that log once, so a repeated batch changes nothing.
+    The records of a batch are appended to the table's own log, but for those whose
+    position it already has, so a repeated batch changes neither result nor size. The
+    merge counts each position once.
     """
     from postflow.operators.quality import strip_ws, users_from_topic
     from postflow.operators.upserts import latest_per_key
+    from postflow.streaming.runners import read_sink
 
     records = spark.read.schema(schemas.TOPIC_RECORD).parquet(topic_path)
     users = users_from_topic(records).withColumn("email", F.lower(strip_ws("email"))).where(F.col("email").isNotNull())
-    users.write.mode("append").parquet(f"{table}/records")
+    stored = read_sink(spark, f"{table}/records", users.schema).select("partition", "offset")
+    users.join(stored, ["partition", "offset"], "left_anti").select(*users.columns).write.mode("append").parquet(
+        f"{table}/records"
+    )
     known = spark.read.schema(users.schema).parquet(f"{table}/records").dropDuplicates(["partition", "offset"])
     merged = f"{table}/current-{uuid.uuid4().hex[:12]}"
     latest_per_key(known, ["email"], ["timestamp", "partition", "offset"], count_as="updates").write.parquet(merged)

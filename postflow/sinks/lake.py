@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from postflow.operators.upserts import merge_latest
 
 
+_MERGES = "finished bigint, folder string"
+
+
 def append_stream(
     stream: DataFrame,
     path: str,
@@ -56,9 +62,19 @@ def merge_into(
 
     The merge is an aggregate over the union, so running it again with the
     same rows gives the same table. A merge that was cut off leaves ``current``
-    as it was.
+    as it was, and ``last_merge`` does not know it.
     """
     rows = spark.read.parquet(current) if current else None
     out = f"{table}/merged-{uuid.uuid4().hex[:12]}"
     merge_latest(rows, updates, key, order).write.parquet(out)
+    done = spark.createDataFrame([(time.time_ns(), out)], _MERGES).coalesce(1)
+    done.write.mode("append").parquet(f"{table}/merges")
     return out
+
+
+def last_merge(spark: SparkSession, table: str) -> str | None:
+    """Folder of the newest finished merge into ``table``; None before the first."""
+    from postflow.streaming.runners import read_sink
+
+    merges = read_sink(spark, f"{table}/merges", T.StructType.fromDDL(_MERGES))
+    return merges.agg(F.max_by("folder", "finished")).first()[0]

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from postflow.operators.upserts import latest_per_key
+from postflow.plans import runs, topic
 from postflow.sinks.lake import merge_into
 from postflow.workspace import new_folder
 
@@ -43,3 +44,30 @@ def test_merge_in_batches_equals_one_merge(spark):
     v2 = merge_into(spark, table, v1, rows.where("offset >= 10"), ["id"], order)
     whole = latest_per_key(rows, ["id"], order).select(*rows.columns)
     assert sorted(tuple(r) for r in spark.read.parquet(v2).collect()) == sorted(tuple(r) for r in whole.collect())
+
+
+def _parts(spark, folder, tmp_path):
+    """The topic log as two folders of tables: the first half of each partition's records, and the rest."""
+    log = spark.read.parquet(f"{folder}/topic_log.parquet")
+    middle = log.groupBy("topic", "partition").agg(F.percentile_approx("offset", 0.5).alias("middle"))
+    split = log.join(middle, ["topic", "partition"])
+    for name, half in (("a", split.where("offset < middle")), ("b", split.where("offset >= middle"))):
+        half.select(*log.columns).write.parquet(str(tmp_path / name / "topic_log.parquet"))
+    return str(tmp_path / "a"), str(tmp_path / "b")
+
+
+def test_a_second_run_merges_into_the_stored_table(spark, sf001, tmp_path):
+    for name in ("upsert_cleaned_by_id", "upsert_users_by_email"):
+        table = new_folder(spark, "t-two-inputs")
+        for part in _parts(spark, sf001, tmp_path / name):
+            merged = getattr(runs, name)(spark, part, table)
+        want = getattr(topic, name)(spark, sf001).select(*merged.columns)
+        assert sorted(map(str, merged.collect())) == sorted(map(str, want.collect()))
+
+
+def test_a_repeated_batch_adds_no_user_records(spark, odd):
+    table = new_folder(spark, "t-again")
+    first = sorted(map(str, runs.upsert_users_by_email(spark, odd, table).collect()))
+    stored = spark.read.parquet(f"{table}/records").count()
+    assert sorted(map(str, runs.upsert_users_by_email(spark, odd, table).collect())) == first
+    assert spark.read.parquet(f"{table}/records").count() == stored
