@@ -35,34 +35,64 @@ def _runs(rows: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def profile_history(statuses: DataFrame) -> DataFrame:
-    """Every version of each account's profile, with the time it was valid.
+def _posted(statuses: DataFrame) -> DataFrame:
+    """(user_id, day, start, profile, raw) of statuses by a known account at a valid time.
 
-    ``statuses`` has one row per status: id and raw. Statuses are merged within each
-    day first, so that a very busy account's history is never one window group.
+    ``start`` orders an account's statuses: time and id.
     """
-    posted = statuses.select("id", F.inline(F.array(F.from_json("raw", _POSTED)))).select(
-        "id", "user", F.inline(F.array(F.struct(created_at_timestamp("created_at").alias("created"))))
+    posted = statuses.select("id", "raw", F.inline(F.array(F.from_json("raw", _POSTED)))).select(
+        "id", "raw", "user", F.inline(F.array(F.struct(created_at_timestamp("created_at").alias("created"))))
     )
-    rows = posted.where(F.col("created").isNotNull() & F.col("user.id").isNotNull()).select(
+    return posted.where(F.col("created").isNotNull() & F.col("user.id").isNotNull()).select(
         F.col("user.id").alias("user_id"),
         utc_date("created").alias("_day"),
         F.struct("created", "id").alias("start"),
         F.struct(*[F.col(f"user.{c}").alias(c) for c in PROFILE]).alias("profile"),
-        F.lit(1).alias("statuses"),
+        "raw",
     )
+
+
+def _versions(posted: DataFrame) -> DataFrame:
+    rows = posted.drop("raw").withColumn("statuses", F.lit(1))
     versions = _runs(_runs(rows, ["user_id", "_day"]), ["user_id"])
-    ordered = Window.partitionBy("user_id").orderBy("start")
-    return versions.select(
+    return versions.withColumn("version", F.row_number().over(Window.partitionBy("user_id").orderBy("start")))
+
+
+def profile_history(statuses: DataFrame) -> DataFrame:
+    """Every version of each account's profile, with the time it was valid.
+
+    ``statuses`` has one row per status: id and raw. Statuses are merged within each
+    day first, so that a very busy account's history is never one window group.
+    """
+    return _versions(_posted(statuses)).select(
         "user_id",
-        F.row_number().over(ordered).alias("version"),
+        "version",
         "profile.*",
         F.col("start.created").alias("valid_from"),
-        F.lead("start.created").over(ordered).alias("valid_to"),
+        F.lead("start.created").over(Window.partitionBy("user_id").orderBy("start")).alias("valid_to"),
         "statuses",
     )
 
 
+def with_profile_version(statuses: DataFrame) -> DataFrame:
+    """(status_id, user_id, posted_at, profile_version, raw) of the statuses that the history counts.
+
+    A version begins with a status. The statuses after it take its number, within each day
+    and from one day to the next, so a busy account is again spread over its days.
+    """
+    posted = _posted(statuses)
+    begins = _versions(posted).select(F.col("start.id").alias("id"), F.col("version").alias("_begins"))
+    marked = posted.withColumn("id", F.col("start.id")).join(begins, "id", "left")
+    daily = marked.groupBy("user_id", "_day").agg(F.max("_begins").alias("_last"))
+    earlier = Window.partitionBy("user_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = daily.select("user_id", "_day", F.last("_last", True).over(earlier).alias("_carried"))
+    so_far = Window.partitionBy("user_id", "_day").orderBy("start")
+    return marked.withColumn("_own", F.last("_begins", True).over(so_far)).join(carried, ["user_id", "_day"]).select(
+        F.col("id").alias("status_id"), "user_id", F.col("start.created").alias("posted_at"),
+        F.coalesce("_own", "_carried").alias("profile_version"), "raw",
+    )
+
+
 def retweet_links(statuses: DataFrame) -> DataFrame:
     """(retweeter, author, links) of accounts that retweet others."""
     users = statuses.select(F.inline(F.array(F.from_json("raw", _RETWEET)))).select(

@@ -226,3 +226,23 @@ def with_created(statuses: DataFrame) -> DataFrame:
     return statuses.withColumn("created_text", reformat_created_at("created_at")).withColumn(
         "created", created_at_timestamp("created_at")
     )
+
+
+_ORIGINS = "retweeted_status struct<id: bigint>, quoted_status struct<id: bigint>, place struct<id: string>"
+
+
+def status_facts(statuses: DataFrame, carry: Sequence[str], keywords: Iterable[str] = DEFAULT_KEYWORDS) -> DataFrame:
+    """Kind, source, place, language and mentioned keywords of each status in ``raw``."""
+    origins = F.from_json("raw", _ORIGINS).alias("_origins")
+    parsed = parse_statuses(statuses).select("*", F.inline(F.array(F.struct(origins))))
+    retweet, quote = F.col("_origins.retweeted_status"), F.col("_origins.quoted_status")
+    texts = [F.col(c) for c in STATUS_TEXTS]
+    mentioned = [F.when(matches_keywords(texts, [k]), F.lit(k)) for k in sorted(keywords)]
+    return parsed.select(
+        *carry,
+        F.when(retweet.isNotNull(), "retweet").when(quote.isNotNull(), "quote").otherwise("post").alias("kind"),
+        F.when(retweet.isNotNull(), retweet["id"]).otherwise(quote["id"]).alias("source_id"),
+        F.col("_origins.place.id").alias("place_id"),
+        "lang",
+        F.array_compact(F.array(*mentioned)).alias("keywords"),
+    )

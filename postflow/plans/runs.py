@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.functions.json import utc_date
-from postflow.operators import records as rec
+from postflow.operators import accounts, records as rec, statuses as st
+from postflow.operators.search import topic_actions
 from postflow.plans import feed, jobs, search, topic
 from postflow.sinks.bulk import FileBulkTransport
-from postflow.sinks.topic import topic_records, write_topic
+from postflow.sinks.lake import last_merge, merge_into
+from postflow.sinks.topic import read_archive, topic_records, write_topic
 from postflow.sources.feed import read_status_feed
 from postflow.sources.tables import read_table, table_path
 from postflow.streaming.runners import read_sink
@@ -189,3 +191,101 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Load one day's cleaned rows into the dashboard index; returns the actions sent."""
     return _loaded(search.dashboard_refresh(spark, folder, day), ["partition", "offset"], transport, outcomes)
+
+
+_NOTICE = "delete struct<status: struct<id: bigint>>"
+
+
+def apply_delete_notices(
+    spark: SparkSession, folder: str, lake: str | None = None, notices: str | None = None, deletions: str | None = None
+) -> DataFrame:
+    """Remove the statuses that the feed's delete notices name from lake table and search index.
+
+    Writes the remaining rows to the new table ``lake``, one delete action per indexed
+    document to ``deletions``, and appends the named ids to ``notices``, all of which
+    apply, so that a message that arrives after its notice goes as well. Returns each id
+    with what was removed for it.
+    """
+    lines = read_status_feed(spark, folder).where(F.contains("raw", F.lit("delete")))
+    ids = st.parse_statuses(lines).where("is_object").select("landed_at", F.from_json("raw", _NOTICE)["delete"]["status"]["id"].alias("status_id"))
+    noticed = _appended(
+        ids.where(F.col("status_id").isNotNull()).groupBy("status_id").agg(F.min("landed_at").alias("noticed_at")),
+        notices or new_folder(spark, "delete-notices"),
+    ).groupBy("status_id").agg(F.min("noticed_at").alias("noticed_at"))
+    named = noticed.select(F.col("status_id").alias("id"))
+
+    cleaned = _appended(topic.clean_topic_to_lake(spark, folder), new_folder(spark, "cleaned"))
+    cleaned.join(named, "id", "left_anti").select(*cleaned.columns).write.parquet(lake or new_folder(spark, "cleaned-kept"))
+    documents = search.index_with_document_ids(spark, folder).select(
+        F.lit("delete").alias("_op_type"), "_index", "_id", F.from_json("_source", "id bigint")["id"].alias("id")
+    )
+    deleted = _appended(documents.join(named, "id", "left_semi"), deletions or new_folder(spark, "delete-actions"))
+
+    out = noticed
+    for name, removed in (("lake_rows", cleaned.join(named, "id", "left_semi")), ("documents", deleted)):
+        counts = removed.groupBy(F.col("id").alias("status_id")).agg(F.count(F.lit(1)).alias(name))
+        out = out.join(counts, "status_id", "left").withColumn(name, F.coalesce(name, F.lit(0)))
+    return out
+
+
+def load_status_facts(
+    spark: SparkSession, folder: str, facts: str | None = None, profiles: str | None = None
+) -> DataFrame:
+    """Merge the statuses into a fact table, each linked to the profile that was valid then.
+
+    The account dimension that the facts refer to is written to the new table
+    ``profiles``. Raises an error if a fact has no profile row.
+    """
+    statuses = _appended(feed.dedup_feed_statuses(spark, folder).select("id", "seq", "raw"), new_folder(spark, "statuses"))
+    dimension = _appended(accounts.profile_history(statuses), profiles or new_folder(spark, "profiles"))
+    linked = accounts.with_profile_version(statuses)
+    linked = linked.select("raw", F.struct(*[c for c in linked.columns if c != "raw"]).alias("fact"))
+    rows = st.status_facts(linked, ["fact.*"]).withColumn("loaded_at", F.current_timestamp())
+    facts = facts or new_folder(spark, "status-facts")
+    loaded = spark.read.schema(rows.schema).parquet(
+        merge_into(spark, facts, last_merge(spark, facts), rows, ["status_id"], ["loaded_at"])
+    )
+    known = dimension.select("user_id", F.col("version").alias("profile_version"))
+    orphans = loaded.join(known, ["user_id", "profile_version"], "left_anti").count()
+    if orphans:
+        raise RuntimeError(f"{orphans} facts have no profile row")
+    return loaded.drop("loaded_at")
+
+
+def status_lineage(
+    spark: SparkSession,
+    folder: str,
+    archive: str | None = None,
+    lake: str | None = None,
+    actions: str | None = None,
+    lineage: str | None = None,
+) -> DataFrame:
+    """Follow every landed line through ingest, topic, cleaning and indexing.
+
+    Each stage reads what the one before it wrote. A kept line's record stands at the
+    line's own number, which ties the outputs together.
+    """
+    labelled = _appended(
+        st.with_ingest_outcome(read_status_feed(spark, folder)).select(
+            "seq", "id", F.col("outcome").alias("ingest"), "created_at", "resolved_text", "geo", "coordinates", "place"
+        ),
+        new_folder(spark, "labelled-lines"),
+    )
+    messages = st.project_message(labelled.where("ingest = 'kept'"))
+    archive = archive or new_folder(spark, "topic-archive")
+    write_topic(topic_records(messages, "tweets", rec.encode_json(messages), partition=F.lit(0), offset=F.col("seq")), archive)
+    records = read_archive(spark, archive)
+
+    parsed = rec.parse_messages(records).withColumn("reason", rec.message_reason())
+    kept = rec.clean_messages(parsed.where(F.col("reason").isNull())).select("partition", "offset", *rec.CLEAN_COLUMNS)
+    in_lake = _appended(kept, lake or new_folder(spark, "cleaned")).select("offset", F.lit("kept").alias("_kept"))
+    indexed = _appended(topic_actions(records, with_ids=True), actions or new_folder(spark, "index-actions")).select("offset", F.col("_id").alias("document"))
+
+    followed = parsed.select("partition", "offset", "reason").join(in_lake, "offset", "left").join(indexed, "offset", "left").select(
+        F.col("offset").alias("seq"),
+        F.concat_ws(":", F.lit("tweets"), "partition", "offset").alias("record"),
+        F.coalesce("_kept", "reason").alias("clean"),
+        "document",
+    )
+    rows = labelled.select("seq", F.col("id").alias("status_id"), "ingest").join(followed, "seq", "left")
+    return _appended(rows, lineage or new_folder(spark, "lineage"))
