@@ -70,9 +70,15 @@ def rarest_positions(terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.unique(np.arange(len(windows)) + windows.argmin(axis=1))
 
 
+def _document(docs: DataFrame) -> Column:
+    """Hash of id and text: equal documents share it, and their findings."""
+    return F.xxhash64(docs["doc_id"], docs["text"].cast("string"))
+
+
 def build_index(docs: DataFrame, terms: np.ndarray) -> DataFrame:
-    """(doc_id, n_words, postings) for every document, postings of ``terms`` only.
+    """(doc, doc_id, n_words, postings) for every document, postings of ``terms`` only.
 
+    ``doc`` tells documents apart, also those without a doc_id.
     A posting is (term, position, around): ``around`` holds the words from nine
     before the term to nine after it, null beyond the text's ends.
     """
@@ -100,14 +106,14 @@ def build_index(docs: DataFrame, terms: np.ndarray) -> DataFrame:
                 )
                 lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(at, first), pa.int32()), postings)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"][start:end], pa.array(np.diff(first)), lists],
-                    names=["doc_id", "n_words", "postings"],
+                    [batch["doc"][start:end], batch["doc_id"][start:end], pa.array(np.diff(first)), lists],
+                    names=["doc", "doc_id", "n_words", "postings"],
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     posting = "struct<term: bigint, position: bigint, around: array<bigint>>"
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(post, f"doc_id {kind}, n_words bigint, postings array<{posting}>")
+    texts = docs.select(_document(docs).alias("doc"), "doc_id", F.col("text").cast("string").alias("text"))
+    return texts.mapInArrow(post, f"doc bigint, doc_id {kind}, n_words bigint, postings array<{posting}>")
 
 
 def _run(step: int) -> Column:
@@ -134,14 +140,14 @@ def _lookups(spark, items: list, counts: dict[int, int]) -> DataFrame:
 
 
 def find_passages(index: DataFrame, lookups: DataFrame) -> DataFrame:
-    """(doc_id, item_id, first, last, exact): places where benchmark words occur.
+    """(doc, item_id, first, last, exact): places where benchmark words occur.
 
     An exact match is a run of at least ``needed`` equal words, at word positions
     first to last. Any other is a proximity match around one rare word.
     """
-    postings = index.select("doc_id", F.explode("postings").alias("p")).select("doc_id", "p.*")
+    postings = index.select("doc", F.explode("postings").alias("p")).select("doc", "p.*")
     compared = postings.join(lookups, "term").select(
-        "doc_id", "item_id", "position", "needed", _run(-1).alias("before"), _run(1).alias("after"),
+        "doc", "item_id", "position", "needed", _run(-1).alias("before"), _run(1).alias("after"),
         F.expr("size(array_intersect(array_compact(around), array_compact(expected)))").alias("near"),
         F.expr("size(array_distinct(array_compact(expected)))").alias("most"),
     )
@@ -150,7 +156,7 @@ def find_passages(index: DataFrame, lookups: DataFrame) -> DataFrame:
         compared.withColumn("exact", exact)
         .where(F.col("exact") | (F.col("near") >= NEARBY_SHARE * F.col("most")))
         .select(
-            "doc_id",
+            "doc",
             "item_id",
             F.when(F.col("exact"), F.col("position") - F.col("before")).otherwise(F.col("position")).alias("first"),
             F.when(F.col("exact"), F.col("position") + F.col("after")).otherwise(F.col("position")).alias("last"),
@@ -173,7 +179,7 @@ def search(docs: DataFrame, benchmark: DataFrame) -> tuple[DataFrame, DataFrame]
         lookups = _lookups(spark, own, counts)
         rare = np.array([r["term"] for r in lookups.select("term").distinct().collect()], np.int64)
         index = stored(build_index(docs, rare), "postings")
-        sizes = sizes or index.select("doc_id", "n_words")
+        sizes = sizes or index.select("doc", "doc_id", "n_words")
         found = find_passages(index, lookups)
         passages = found if passages is None else passages.unionByName(found)
     return sizes, passages
@@ -187,25 +193,26 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     sizes, passages = search(docs, benchmark)
     hits = (
         passages.where("exact")
-        .groupBy("doc_id")
+        .groupBy("doc")
         .agg(
             F.collect_set(F.struct("first", "last")).alias("spans"),
             F.array_sort(F.collect_set("item_id")).alias("items"),
         )
         .select(
-            "doc_id",
+            "doc",
             F.expr("size(array_distinct(flatten(transform(spans, s -> sequence(s.first, s.last)))))")
             .cast("long").alias("n_hit"),
             "items",
         )
     )
-    return sizes.join(hits, "doc_id", "left").select(
+    return sizes.join(hits, "doc", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"),
         F.coalesce("items", F.expr("array()").cast("array<string>")).alias("items"),
     )
 
 
 def decontaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without those that hold a benchmark passage; rows without a doc_id stay."""
+    """``docs`` without those that hold a benchmark passage."""
     _, passages = search(docs, benchmark)
-    return docs.join(passages.where("exact").select("doc_id").distinct(), "doc_id", "left_anti")
+    found = passages.where("exact").select("doc").distinct()
+    return docs.join(found, _document(docs) == found["doc"], "left_anti")
