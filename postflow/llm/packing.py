@@ -28,6 +28,8 @@ from pyspark.sql import functions as F
 
 SEPARATOR = 1
 _VOCABULARY = "byte_bpe_50k.tiktoken"
+#: The vocabulary's special token, which may stand in a text, and its id.
+_SPECIAL, _SPECIAL_ID = "<|endoftext|>", np.array([50256], "<u4").tobytes()
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose ids are remembered, and pieces that wait for a place, at most.
 _REMEMBERED = 300_000
@@ -62,7 +64,8 @@ class Tokenizer(dict):
         return ids
 
     def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, self._words.findall(text))), "<u4")
+        parts = (b"".join(map(self.__getitem__, self._words.findall(part))) for part in text.split(_SPECIAL))
+        return np.frombuffer(_SPECIAL_ID.join(parts), "<u4")
 
 
 @dataclass
