@@ -6,7 +6,8 @@ host serves a thousand times is not mistaken for boilerplate. A line is compared
 without white space around it; blank lines are never removed.
 
 Null texts stay null and a null host is a host of its own. The share decides for
-sites of every size; a line on a single page is no repeat and always stays.
+sites of every size; a line on one or two pages always stays, since these may be
+versions of one text.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from postflow.llm.storage import stored
 
 MAX_SHARE = 0.1
-MIN_PAGES = 2
+MIN_PAGES = 3
 #: Sites whose lines are sent to every executor. One has at most its lines a page / MAX_SHARE.
 BROADCAST_LINES = 1_000_000
 
