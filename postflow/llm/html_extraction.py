@@ -30,11 +30,12 @@ from postflow.llm.storage import stored
 #: Contents with copies under several paths whose first paths are sent to every executor.
 BROADCAST_COPIES = 500_000
 
+# A tag ends at the first ">" outside quoted values; what is never closed reaches to the page's end.
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|$)"
-    r"|<(script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*>.*?(?:</\1\s*>|$)"
-    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
-    r"|<[!?][^>]*>",
+    r"|<(script|style|noscript|template|textarea|title|svg|iframe)\b[^>]*(?:>|$).*?(?:</\1\s*>|$)"
+    r"|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^>=]|=\s*+(?:\"[^\"]*(?:\"|$)|'[^']*(?:'|$))?)*+)(?:>|$)"
+    r"|<[!?][^>]*(?:>|$)",
     re.S | re.I,
 )
 _INLINE = frozenset(
@@ -45,42 +46,69 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _SIDE_ELEMENTS = frozenset("nav footer aside form head menu dialog button select object canvas audio video".split())
 _CONTENT_ELEMENTS = frozenset(("article", "main"))
 _SIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal"
+    r"(?:^|[_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal"
     r"|comments?|replies|disqus|sidebar|widget|related|recommended|menu|nav\w*|breadcrumbs?|share|sharing|social"
-    r"|newsletter|subscribe|signup|login|footer|masthead|header|skip|hidden)(?:$|[\s_-])",
+    r"|newsletter|subscribe|signup|login|footer|masthead|header|skip|hidden)(?:$|[_-])",
     re.I,
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-_HIDDEN = re.compile(r"""\bhidden\b|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
+_HEADER_NAMES = re.compile(r"(?:^|[_-])(?:header|masthead)(?:$|[_-])", re.I)
+#: Names that tell what else the page has, or lacks.
+_ABOUT_LAYOUT = re.compile(r"(?:no|has|with|without)[_-]", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/"']+)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""")
 _SPACE = re.compile(r"\s+")
 
 
-def _is_side(tag: str, attributes: str, in_content: bool) -> bool:
+def _attributes(text: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(text)}
+
+
+def _is_hidden(attributes: dict[str, str]) -> bool:
+    style = attributes.get("style", "").lower().replace(" ", "")
+    return "hidden" in attributes or "display:none" in style or attributes.get("aria-hidden", "").lower() == "true"
+
+
+def _is_side(tag: str, attributes: dict[str, str], in_content: bool) -> bool:
+    """Whether tag or names mark a side part; a header inside an article belongs to it."""
     if tag in _SIDE_ELEMENTS or (tag == "header" and not in_content):
         return True
-    if not attributes or tag in ("html", "body"):
+    names = " ".join(attributes.get(x, "") for x in ("class", "id", "role")).split()
+    if tag in ("html", "body"):
         return False
-    if _HIDDEN.search(re.sub(r"""(?:class|id|href|src|title)\s*=\s*(?:"[^"]*"|'[^']*')""", "", attributes)):
-        return True
-    return any(_SIDE_NAMES.search(name.strip("\"'")) for name in _NAMES.findall(attributes))
+    return any(
+        _SIDE_NAMES.search(name) and not _ABOUT_LAYOUT.match(name) and not (in_content and _HEADER_NAMES.search(name))
+        for name in names
+    )
+
+
+class _Side:
+    """An element marked as a side part, and whether it turned out to hold the page's content."""
+
+    def __init__(self) -> None:
+        self.is_content, self.length = False, 0
 
 
 def page_lines(page: str) -> list[tuple[str, bool]]:
-    """(line, is in a content element) for each block of text that markup does not rule out."""
-    lines: list[tuple[str, bool]] = []
+    """(line, is in a content element) for each block of text that markup does not rule out.
+
+    A side part stays if it holds the article or main element, as a form around the whole
+    page does, or, on a page without these, more than half of the text.
+    """
+    found: list[tuple[str, bool, tuple[_Side, ...]]] = []
     parts: list[str] = []
-    stack: list[tuple[str, bool, bool]] = []  # tag, is a side part, is content
-    side = content = 0
+    stack: list[tuple[str, bool, bool, bool]] = []  # tag, is hidden, is a side part, is content
+    sides: list[_Side] = []
+    hidden = content = 0
+    any_content = False
 
     def flush() -> None:
         line = _SPACE.sub(" ", entities.unescape("".join(parts))).strip()
         parts.clear()
         if line:
-            lines.append((line, content > 0))
+            found.append((line, content > 0, tuple(sides)))
 
     at = 0
     for token in _TOKEN.finditer(page):
-        if not side and token.start() > at:
+        if not hidden and token.start() > at:
             parts.append(page[at : token.start()])
         at = token.end()
         tag = (token[3] or "").lower()
@@ -88,33 +116,53 @@ def page_lines(page: str) -> list[tuple[str, bool]]:
             continue
         if tag == "br":
             parts.append(" ")
-        if tag not in _INLINE and not side:
+        if tag not in _INLINE and not hidden:
             flush()
         if token[2]:
             depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
             if depth is not None:
-                for _, was_side, was_content in stack[depth:]:
-                    side -= was_side
+                if any(x[2] for x in stack[depth:]):
+                    flush()
+                for _, was_hidden, was_side, was_content in stack[depth:]:
+                    hidden -= was_hidden
                     content -= was_content
+                    if was_side:
+                        sides.pop()
                 del stack[depth:]
         elif tag not in _VOID and not token[4].endswith("/"):
-            is_side = _is_side(tag, token[4], content > 0)
-            if is_side and not side and tag in _INLINE:
+            attributes = _attributes(token[4]) if token[4].strip() else {}
+            is_hidden, is_side = _is_hidden(attributes), _is_side(tag, attributes, content > 0)
+            if (is_hidden or is_side) and tag in _INLINE and not hidden:
                 flush()
-            stack.append((tag, is_side, tag in _CONTENT_ELEMENTS and not side and not is_side))
-            side += is_side
-            content += stack[-1][2]
-    if not side:
+            is_content = tag in _CONTENT_ELEMENTS and not hidden and not is_hidden and not is_side
+            if is_content and not content:
+                any_content = True
+                for side in sides:
+                    side.is_content = True
+            stack.append((tag, is_hidden, is_side, is_content))
+            hidden += is_hidden
+            content += is_content
+            if is_side:
+                sides.append(_Side())
+    if not hidden:
         parts.append(page[at:])
     flush()
-    return lines
+    if not any_content:
+        for line, _, around in found:
+            for side in around:
+                side.length += len(line)
+        half = sum(len(line) for line, _, _ in found) / 2
+        for side in {side for _, _, around in found for side in around}:
+            side.is_content = side.length > half
+    return [(line, inside) for line, inside, around in found if all(side.is_content for side in around)]
 
 
 def common_lines(one: list[str], other: list[str]) -> set[int]:
-    """Places in ``one`` of the longest common subsequence with ``other``.
+    """Places in ``one`` of the longest common subsequence with ``other`` in which the n-th
+    occurrence of a line only matches the n-th.
 
-    The n-th occurrence of a line is matched with its n-th occurrence, which
-    keeps pages of many equal lines as cheap as others.
+    Pages of many equal lines are so as cheap as others. Where lines repeat, a longer
+    subsequence may exist.
     """
 
     def numbered(lines: list[str]) -> list[tuple[str, int]]:
@@ -142,14 +190,6 @@ def common_lines(one: list[str], other: list[str]) -> set[int]:
     return found
 
 
-def _nearness(one: tuple[str, str], other: tuple[str, str]) -> int:
-    """Characters that two paths of a host begin with in common; -1 across hosts."""
-    if one[0] != other[0]:
-        return -1
-    n = min(len(one[1]), len(other[1]))
-    return next((i for i in range(n) if one[1][i] != other[1][i]), n)
-
-
 def main_text(lines: list[tuple[str, bool]], neighbours: list[list[tuple[str, bool]]]) -> str:
     """The lines that are in a content element or not shared with the nearest neighbour.
 
