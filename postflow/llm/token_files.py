@@ -6,10 +6,11 @@ go on, and their next chunks stand side by side in level 1, and so on. A directo
 the marks before every thousandth bit, so the place of a token's next chunk takes one
 lookup. The widths of the chunks are chosen for each file to make it smallest.
 
-A file is a series of arrays in little-endian order, each padded to 8 bytes: first
-``DACTOKEN`` and the byte lengths of all arrays, then the file's place in the corpus, the
-ids of its documents, where each document's tokens end, the widths, and for each level
-its chunks, marks and directory. Anything that reads byte ranges can serve single tokens.
+A file begins with ``DACTOKEN``, its place in the corpus (two numbers) and its count of
+tokens, all numbers of 8 bytes, highest byte first. Then comes a series of little-endian
+arrays, each padded to 8 bytes: how many follow and their byte lengths, the ids of the
+documents, where each document's tokens end, the widths, and for each level its chunks,
+marks and directory. Anything that reads byte ranges can serve single tokens.
 
 Documents stand in ascending order of doc_id (one without an id comes first, equal ids
 in the order of a hash of their texts), and each ends with a separator token. A null text
@@ -37,8 +38,8 @@ TOKENS_PER_FILE = 1 << 22
 _MAGIC = b"DACTOKEN"
 _MARKS_PER_COUNT = 1024
 _VOCABULARY = "word_bpe_49k.json"
-#: Stretches and words whose ids are remembered, and characters of a text that are split at once.
-_REMEMBERED = 1 << 20
+#: Stretches of text and words whose ids are remembered, and characters of a text that are split at once.
+_STRETCHES, _WORDS = 1 << 19, 1 << 21
 _PIECE = 1 << 20
 #: Anything but white space, printable ASCII and accented letters.
 _OTHER = re.compile("[^\t-\r !-~À-ÖØ-öø-ÿ]")
@@ -53,11 +54,11 @@ _SPACE, _SEPARATORS = re.compile("[\t-\r ]+"), re.compile("[\x1c-\x1f]")
 class _Remembered(dict):
     """Results of a function of short strings, so many at most."""
 
-    def __init__(self, of: Callable[[str], bytes]):
-        self._of = of
+    def __init__(self, of: Callable[[str], bytes], most: int):
+        self._of, self._most = of, most
 
     def __missing__(self, text: str) -> bytes:
-        if len(self) >= _REMEMBERED:
+        if len(self) >= self._most:
             self.clear()
         ids = self._of(text)
         if len(text) <= 64:
@@ -79,7 +80,7 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_file(path)
         as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._letters = {i: as_bytes.pre_tokenize_str(chr(i))[0][0] for i in range(0xDF, 0x100)}
-        self._words, self._stretches = _Remembered(self._word), _Remembered(self._stretch)
+        self._words, self._stretches = _Remembered(self._word, _WORDS), _Remembered(self._stretch, _STRETCHES)
 
     @classmethod
     def of(cls, path: str) -> WordTokenizer:
@@ -153,7 +154,8 @@ def _unpack(chunks: np.ndarray, width: int, start: int, end: int) -> np.ndarray:
 def to_bytes(place: tuple[int, int], doc_ids: np.ndarray, ends: np.ndarray, ids: np.ndarray) -> bytes:
     """A file of documents; ``place`` orders the files of a corpus."""
     widths = _widths(ids)
-    arrays = [np.array(place, "<i8"), doc_ids.astype("<i8"), ends.astype("<i8"), np.array(widths, np.uint8)]
+    head = _MAGIC + np.array([*place, len(ids)], ">i8").tobytes()
+    arrays = [doc_ids.astype("<i8"), ends.astype("<i8"), np.array(widths, np.uint8)]
     for width in widths:
         goes_on = ids >> np.uint32(width) > 0
         marks = np.packbits(goes_on, bitorder="little")
@@ -161,7 +163,7 @@ def to_bytes(place: tuple[int, int], doc_ids: np.ndarray, ends: np.ndarray, ids:
         arrays += [_pack(ids, width), marks, np.cumsum(counts, dtype="<u4") - counts]
         ids = ids[goes_on] >> np.uint32(width)
     sizes = np.array([len(arrays), *(x.nbytes for x in arrays)], "<i8")
-    return b"".join([_MAGIC, sizes.tobytes(), *(x.tobytes() + bytes(-x.nbytes % 8) for x in arrays)])
+    return b"".join([head, sizes.tobytes(), *(x.tobytes() + bytes(-x.nbytes % 8) for x in arrays)])
 
 
 class TokenFile:
@@ -173,20 +175,21 @@ class TokenFile:
     def __init__(self, buffer):
         if bytes(buffer[:8]) != _MAGIC:
             raise ValueError("not a token file")
-        n = int(np.frombuffer(buffer, "<i8", 1, 8)[0])
-        sizes = np.frombuffer(buffer, "<i8", n, 16)
-        starts = 16 + 8 * n + np.concatenate(([0], np.cumsum(sizes + -sizes % 8)))
+        *place, self._length = np.frombuffer(buffer, ">i8", 3, 8).tolist()
+        n = int(np.frombuffer(buffer, "<i8", 1, 32)[0])
+        sizes = np.frombuffer(buffer, "<i8", n, 40)
+        starts = 40 + 8 * n + np.concatenate(([0], np.cumsum(sizes + -sizes % 8)))
 
         def array(i: int, kind: str) -> np.ndarray:
             kind = np.dtype(kind)
             return np.frombuffer(buffer, kind, int(sizes[i]) // kind.itemsize, int(starts[i]))
 
-        self.place = tuple(array(0, "<i8").tolist())
-        self.doc_ids, self.ends, self._widths = array(1, "<i8"), array(2, "<i8"), array(3, "u1").tolist()
-        self._levels = [(array(i, "u1"), array(i + 1, "u1"), array(i + 2, "<u4")) for i in range(4, n, 3)]
+        self.place = tuple(place)
+        self.doc_ids, self.ends, self._widths = array(0, "<i8"), array(1, "<i8"), array(2, "u1").tolist()
+        self._levels = [(array(i, "u1"), array(i + 1, "u1"), array(i + 2, "<u4")) for i in range(3, n, 3)]
 
     def __len__(self) -> int:
-        return int(self.ends[-1]) if len(self.ends) else 0
+        return self._length
 
     def __getitem__(self, place: int) -> int:
         """The token at ``place``."""
@@ -267,14 +270,6 @@ def _documents(with_ids: bool):
     return decode
 
 
-def _sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        files = [TokenFile(content.as_buffer()) for content in batch["content"]]
-        rows = [(*file.place, len(file)) for file in files]
-        columns = [pa.array(x, pa.int64()) for x in zip(*rows, strict=True)] or [pa.array([], pa.int64())] * 3
-        yield pa.RecordBatch.from_arrays(columns, names=["part", "number", "tokens"])
-
-
 def read(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
     """(doc_id, start, n_tokens, ids_crc32, ids) of every document in the files of ``folder``.
 
@@ -283,7 +278,8 @@ def read(spark: SparkSession, folder: str, with_ids: bool = True) -> DataFrame:
     files = spark.read.format("binaryFile").load(folder).select("content")
     # One row for each file: few enough for a single window group.
     before = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
-    sizes = files.mapInArrow(_sizes, "part bigint, number bigint, tokens bigint").select(
+    heads = [F.conv(F.hex(F.substring("content", 9 + 8 * i, 8)), 16, 10).cast("bigint") for i in range(3)]
+    sizes = files.select(*[head.alias(name) for head, name in zip(heads, ("part", "number", "tokens"), strict=True)]).select(
         "part", "number", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("before")
     )
     schema = "part bigint, number bigint, doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
