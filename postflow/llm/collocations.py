@@ -37,7 +37,7 @@ TOP = 2000
 MAP_BITS = 1 << 27
 _BUCKET_BITS = 1 << 15
 #: Pairs that a task counts at once, and phrases whose text it builds at once.
-_PAIRS = 1 << 21
+_PAIRS = 1 << 20
 _TEXTS = 1 << 18
 
 _BREAKS = np.isin(np.arange(256), np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8))
@@ -82,7 +82,7 @@ def _blocks(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, _Words]]:
     ends = np.cumsum([0, *map(len, names)])
     codes = RunHashes(BYTE_CODES[np.frombuffer(b"".join(names), np.uint8)]).of(ends[:-1], ends[1:])
     codes = codes[named.indices.to_numpy()]
-    for start, end, data, offsets in T.blocks(batch["text"], 1 << 21):
+    for start, end, data, offsets in T.blocks(batch["text"]):
         yield batch["lang"][start:end], _Words(data, offsets, codes[start:end])
 
 
@@ -104,10 +104,9 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _map_of_pairs(texts: DataFrame, min_count: int) -> np.ndarray:
     """A bitmap of the hashes of all pairs that occur at least ``min_count`` times."""
-    frequent = (
-        texts.mapInArrow(_count_pairs, "pair bigint, n bigint")
-        .groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    )
+    # Tasks have summed up what they read, so the pairs are dealt out before Spark adds them.
+    counted = texts.mapInArrow(_count_pairs, "pair bigint, n bigint").repartition("pair")
+    frequent = counted.groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
     place = F.col("pair").bitwiseAND(F.lit(MAP_BITS - 1)) + 1
     parts = frequent.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
