@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postflow.functions.json import utc_date
-from postflow.operators import audiences, statuses as st
+from postflow.operators import accounts, audiences, statuses as st
 from postflow.operators.bursts import word_bursts
 from postflow.operators.drift import schema_drift
 from postflow.operators.keywords import match_active_keywords
+from postflow.operators.networks import core_numbers
 from postflow.plans import feed, topic
 from postflow.sources.feed import read_status_feed
 from postflow.sources.tables import read_table
@@ -56,3 +57,8 @@ def token_bursts(spark: SparkSession, folder: str) -> DataFrame:
 def feed_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Fields of the landed lines that appeared, vanished or changed type from one day to the next."""
     return schema_drift(read_status_feed(spark, folder).select(utc_date("landed_at").alias("day"), F.col("raw").alias("text")))
+
+
+def retweet_core(spark: SparkSession, folder: str) -> DataFrame:
+    """How deep each account sits in the network of who retweets whom."""
+    return core_numbers(accounts.retweet_links(feed.dedup_feed_statuses(spark, folder)))
