@@ -11,7 +11,8 @@ from postflow.operators.bursts import word_bursts
 from postflow.operators.drift import schema_drift
 from postflow.operators.keywords import match_active_keywords
 from postflow.operators.networks import core_numbers
-from postflow.plans import feed, topic
+from postflow.operators.people import same_person
+from postflow.plans import feed, runs, topic
 from postflow.sources.feed import read_status_feed
 from postflow.sources.tables import read_table
 from postflow.workspace import new_folder
@@ -62,3 +63,8 @@ def feed_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
 def retweet_core(spark: SparkSession, folder: str) -> DataFrame:
     """How deep each account sits in the network of who retweets whom."""
     return core_numbers(accounts.retweet_links(feed.dedup_feed_statuses(spark, folder)))
+
+
+def registered_user_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Registered users who are probably one person under different emails."""
+    return same_person(runs.upsert_users_by_email(spark, folder))
