@@ -17,7 +17,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postflow.llm.storage import stored
@@ -52,26 +52,34 @@ FEATURES = [
 def candidates(docs: DataFrame, path: str = "source") -> DataFrame:
     """(doc_id, path, value, before, after, n_found): one row per document, value and surroundings.
 
-    ``n_found`` is how often the document holds the value.
+    ``n_found`` is at how many places of the document the value is a candidate. Each text is
+    searched a fixed number of times, however many candidates it has. Rows with the same
+    ``doc_id`` and path count as one document.
     """
     text = F.col("text").cast("string")
 
-    def places(pattern: str) -> Column:
+    def places(pattern: str, by: Column) -> Column:
         before, value, after = (F.regexp_extract_all(text, F.lit(pattern), F.lit(i)) for i in (1, 2, 3))
-        zipped = F.arrays_zip(value.alias("value"), before.alias("before"), after.alias("after"))
-        # Most texts hold none, and one search tells so instead of three.
-        none = F.array().cast("array<struct<value: string, before: string, after: string>>")
+        zipped = F.arrays_zip(by.alias("by"), value.alias("value"), before.alias("before"), after.alias("after"))
+        # Most texts hold none, and one search tells so instead of four.
+        none = F.array().cast("array<struct<by: string, value: string, before: string, after: string>>")
         return F.when(text.rlike(pattern), zipped).otherwise(none)
 
-    found = F.array_distinct(F.concat(*map(places, (_LONG_RUN, _ASSIGNED, _QUOTED))))
-    without = F.length(F.replace("text", "place.value", F.lit("")))
+    def key_words(pattern: str, kind: str) -> Column:
+        return F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda word: F.concat(F.lit(kind), word))
+
+    found = F.concat(
+        places(_LONG_RUN, F.array()),
+        places(_ASSIGNED, key_words(_ASSIGNED, "=")),
+        places(_QUOTED, key_words(_QUOTED, "'")),
+    )
+    surroundings = ["doc_id", "path", "value", "before", "after"]
+    # Two searches, or two key words, may lead to one place: the one that finds most counts.
     return (
-        docs.select(
-            "doc_id", F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"), text.alias("text"),
-            F.explode(found).alias("place"),
-        )
-        .withColumn("n_found", ((F.length("text") - without) / F.length("place.value")).cast("int"))
-        .select("doc_id", "path", "place.*", "n_found")
+        docs.select("doc_id", F.coalesce(F.col(path).cast("string"), F.lit("")).alias("path"), F.inline(found))
+        .groupBy(*surroundings, "by").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy(*surroundings).agg(F.max("n").alias("n"))
+        .select(*surroundings, F.sum("n").over(Window.partitionBy(*surroundings[:3])).cast("int").alias("n_found"))
     )
 
 

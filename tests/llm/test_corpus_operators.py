@@ -318,6 +318,15 @@ def test_values_of_key_words_are_candidates(spark):
     assert values == {(1, "Tr0ub4dor&3"), (2, "hunter"), (3, "only letters")}
 
 
+def test_places_are_counted_once(spark):
+    # The credentials are made up for this test.
+    key = "abcdefab12345678abcd"
+    rows = [(1, f'api_token = {key} and api_token = {key} and api_token = {key}'), (2, 'secret key: "a b", secret key: "a b"')]
+    docs = spark.createDataFrame([(*r, "a") for r in rows], "doc_id bigint, text string, source string")
+    found = {(r.doc_id, r.value, r.n_found) for r in secret_scan.candidates(docs).collect()}
+    assert found == {(1, key, 3), (2, "a b", 2)}
+
+
 def test_empty_tables(docs, spark):
     none = docs.limit(0)
     labels = spark.createDataFrame([], "doc_id bigint, good boolean")
