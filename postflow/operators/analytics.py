@@ -165,8 +165,8 @@ def dedup_values(records: DataFrame) -> DataFrame:
     )
 
 
-def geo_points(cleaned: DataFrame) -> DataFrame:
-    """Longitude and latitude of rows whose coordinates are a GeoJSON Point."""
+def with_point(rows: DataFrame) -> DataFrame:
+    """Rows whose ``coordinates`` JSON is a GeoJSON Point, with its ``lon`` and ``lat``."""
     v = F.try_parse_json("coordinates")
     numeric = r"\A(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)\z"
 
@@ -180,16 +180,20 @@ def geo_points(cleaned: DataFrame) -> DataFrame:
         & (F.json_array_length(F.get_json_object("coordinates", "$.coordinates")) == 2)
     )
     return (
-        cleaned.select(
-            "partition", "offset", "id", "created_at", number(0).alias("lon"), number(1).alias("lat"),
-            F.coalesce(point, F.lit(False)).alias("_point"),
-            F.try_variant_get(F.try_parse_json("place"), "$.country_code", "string").alias("country_code"),
-        )
+        rows.select("*", number(0).alias("lon"), number(1).alias("lat"), F.coalesce(point, F.lit(False)).alias("_point"))
         .where(F.col("_point") & F.col("lon").isNotNull() & F.col("lat").isNotNull())
         .drop("_point")
     )
 
 
+def geo_points(cleaned: DataFrame) -> DataFrame:
+    """Longitude and latitude of rows whose coordinates are a GeoJSON Point."""
+    country = F.try_variant_get(F.try_parse_json("place"), "$.country_code", "string")
+    return with_point(cleaned).select(
+        "partition", "offset", "id", "created_at", "lon", "lat", country.alias("country_code")
+    )
+
+
 def users_per_word(texts: DataFrame) -> DataFrame:
     """Distinct users per word, in matching and in other texts.
 

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from postflow.functions.json import utc_date
 from postflow.operators import accounts, audiences, statuses as st
+from postflow.operators.analytics import with_point
 from postflow.operators.bursts import word_bursts
 from postflow.operators.drift import schema_drift
+from postflow.operators.hotspots import hotspots
 from postflow.operators.keywords import match_active_keywords
 from postflow.operators.networks import core_numbers
 from postflow.operators.people import same_person
@@ -68,3 +70,10 @@ def retweet_core(spark: SparkSession, folder: str) -> DataFrame:
 def registered_user_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Registered users who are probably one person under different emails."""
     return same_person(runs.upsert_users_by_email(spark, folder))
+
+
+def geo_hotspots(spark: SparkSession, folder: str, radius: float = 100.0, min_posts: int = 3) -> DataFrame:
+    """Areas with many located posts; ``radius`` in kilometres says how near these must be."""
+    statuses = feed.dedup_feed_statuses(spark, folder)
+    located = with_point(statuses.select("id", F.get_json_object("raw", "$.coordinates").alias("coordinates")))
+    return hotspots(located.select("id", "lon", "lat"), radius, min_posts)
