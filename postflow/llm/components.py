@@ -12,15 +12,16 @@ def _star(edges: DataFrame, larger: bool) -> DataFrame:
     """Tie a node's neighbours (all larger ones, or all not larger) to its least neighbour.
 
     ``edges`` are (u, v) with u > v. The hub's neighbours are never gathered: the
-    least one is an aggregate, joined back to the edges.
+    least one is an aggregate, joined back to the edges. There may be as many hubs as
+    edges, so they are merged and never sent to every task.
     """
     if larger:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-        tied = both.where("v > u").join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        tied = both.where("v > u").join(least.hint("merge"), "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     else:
         least = edges.groupBy("u").agg(F.min("v").alias("m"))
-        tied = edges.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
+        tied = edges.join(least.hint("merge"), "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
         tied = tied.unionByName(least.select("u", F.col("m").alias("v")))
     return tied.where("u > v").distinct()
 

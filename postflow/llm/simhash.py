@@ -12,6 +12,9 @@ each is filed under every value within one bit of it; fingerprints that meet are
 within two bits, and all of them are tied to the least. So a dense group costs
 rows in proportion to its size, never one per pair.
 
+Every table here may grow with the corpus, however small its files are, so all joins
+merge sorted rows instead of sending one side to every task.
+
 Null and empty texts have no words: their fingerprint is zero, linked like any
 other. Repeated rows have equal fingerprints and are linked. A null doc_id is
 never a component's id unless the component has no other.
@@ -140,7 +143,7 @@ def links(distinct: DataFrame) -> DataFrame:
     keys = distinct.select("fingerprint").mapInArrow(_file, "fingerprint bigint, key bigint")
     shared = keys.groupBy("key").agg(F.min("fingerprint").alias("one"), F.max("fingerprint").alias("other"))
     candidates = (
-        keys.join(shared.where("one < other").select("key"), "key", "left_semi")
+        keys.join(shared.where("one < other").select("key").hint("merge"), "key", "left_semi")
         .select("fingerprint")
         .distinct()
     )
@@ -150,7 +153,7 @@ def links(distinct: DataFrame) -> DataFrame:
     filed = candidates.select("fingerprint", F.explode(near).alias("centre"))
     least = filed.groupBy("centre").agg(F.min("fingerprint").alias("b"), F.max("fingerprint").alias("top"))
     return (
-        filed.join(least.where("b < top"), "centre")
+        filed.join(least.where("b < top").hint("merge"), "centre")
         .where(F.expr(f"fingerprint > b AND bit_count(fingerprint ^ b) <= {MAX_DISTANCE}"))
         .select(F.col("fingerprint").alias("a"), "b")
         .distinct()
@@ -168,10 +171,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     distinct = signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
     found = components(links(distinct)).withColumnRenamed("node", "fingerprint")
     root = F.coalesce("component", "fingerprint")
-    rooted = distinct.join(found, "fingerprint", "left").select("fingerprint", "first", root.alias("root"))
+    rooted = distinct.join(found.hint("merge"), "fingerprint", "left").select(
+        "fingerprint", "first", root.alias("root")
+    )
     smallest = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    members = rooted.select("fingerprint", "root").join(smallest, "root").select("fingerprint", "component_id")
-    return signed.join(members, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    members = (
+        rooted.select("fingerprint", "root")
+        .join(smallest.hint("merge"), "root")
+        .select("fingerprint", "component_id")
+    )
+    return signed.join(members.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def deduplicated(docs: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from postflow.llm import decontamination, html_extraction, line_dedup, packing
+from postflow.llm import components, decontamination, html_extraction, line_dedup, packing, simhash
 
 BODY = "<p>The text of the article is what a reader came for.</p>"
 TEXT = "The text of the article is what a reader came for."
@@ -115,3 +115,16 @@ def test_pipeline_stage_by_stage(spark, odd):
         whole[r.doc_id] += r.ids
     tokenizer = packing.Tokenizer(os.environ["TOKENIZER_DIR"])
     assert {k: v for k, v in whole.items()} == {k: [*tokenizer.encode(t).tolist(), packing.SEPARATOR] for k, t in texts.items()}
+
+
+def _sends_a_side_to_every_task(df):
+    return "BroadcastExchange" in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_near_duplicate_groups_never_pass_whole_through_one_machine(spark):
+    docs = spark.createDataFrame([(i, f"text number {i % 3}") for i in range(6)], "doc_id long, text string")
+    assert not _sends_a_side_to_every_task(simhash.near_duplicates(docs))
+    assert not _sends_a_side_to_every_task(simhash.links(spark.createDataFrame([(1,), (3,)], "fingerprint long")))
+    edges = spark.createDataFrame([(2, 1), (3, 1)], "u long, v long")
+    for larger in (True, False):
+        assert not _sends_a_side_to_every_task(components._star(edges, larger))
