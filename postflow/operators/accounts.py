@@ -105,6 +105,14 @@ def retweet_links(statuses: DataFrame) -> DataFrame:
     )
 
 
+def _passed_on(edges: DataFrame, amounts: DataFrame) -> DataFrame:
+    """(user_id, amount) that authors receive from what their retweeters received last."""
+    shares = edges.select(F.col("retweeter").alias("user_id"), "author", "share")
+    return shares.join(amounts.hint("merge"), "user_id").groupBy(F.col("author").alias("user_id")).agg(
+        (DAMPING * F.sum(F.col("amount") * F.col("share"))).alias("amount")
+    )
+
+
 def influence(links: DataFrame) -> DataFrame:
     """Score every account by the influence of those who retweet it.
 
@@ -114,7 +122,9 @@ def influence(links: DataFrame) -> DataFrame:
     on is spread evenly over all, which changes no share, and so is left out.
 
     What one round passes on is stored for the next. All later rounds together can add
-    no more than this amount times DAMPING / (1 - DAMPING), which ends the loop.
+    no more than this amount times DAMPING / (1 - DAMPING), which ends the loop. The joins
+    merge sorted rows: to send the amounts to every task would bring all accounts to the
+    driver once a round.
     """
     spark = links.sparkSession
     edges_at, received_at = new_folder(spark, "retweet-links"), new_folder(spark, "influence")
@@ -137,9 +147,7 @@ def influence(links: DataFrame) -> DataFrame:
     done, left = 0, 1.0
     while left * DAMPING / (1 - DAMPING) > TOLERANCE:
         last = spark.read.schema("user_id bigint, amount double").parquet(f"{received_at}/round={done}")
-        passed = edges.join(last, edges["retweeter"] == last["user_id"]).groupBy(F.col("author").alias("user_id")).agg(
-            (DAMPING * F.sum(F.col("amount") * F.col("share"))).alias("amount")
-        )
+        passed = _passed_on(edges, last)
         done += 1
         path = f"{received_at}/round={done}"
         passed.write.parquet(path)
@@ -148,6 +156,6 @@ def influence(links: DataFrame) -> DataFrame:
     received = spark.read.schema("user_id bigint, amount double, round int").parquet(received_at)
     scores = received.groupBy("user_id").agg(F.sum("amount").alias("amount"))
     everything = received.agg(F.sum("amount")).first()[0]
-    return accounts.join(scores, "user_id").select(
+    return accounts.join(scores.hint("merge"), "user_id").select(
         "user_id", "retweets", "retweeters", (F.col("amount") / F.lit(everything)).alias("influence")
     )

@@ -170,6 +170,16 @@ def test_influence_in_a_circle_and_without_links(spark):
     assert accounts.influence(spark.createDataFrame([], schema)).isEmpty()
 
 
+def test_influence_passes_on_without_sending_all_accounts_to_every_task(spark):
+    edges = spark.createDataFrame([(1, 2, 0.5), (1, 3, 0.5)], "retweeter long, author long, share double")
+    amounts = spark.createDataFrame([(1, 1.0), (2, 1.0)], "user_id long, amount double")
+    links = spark.createDataFrame([(1, 2, 3), (2, 1, 1)], "retweeter long, author long, links long")
+    passed = accounts._passed_on(edges, amounts)
+    assert {r.user_id: r.amount for r in passed.collect()} == pytest.approx({2: 0.425, 3: 0.425})
+    for df in (passed, accounts.influence(links)):
+        assert "BroadcastExchange" not in df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_keyword_candidates(spark, tables):
     kept = {r.seq for r in feed.ingest_feed_to_topic(spark, tables).select("seq").collect()}
     labelled = feed.st.with_ingest_outcome(read_table(spark, tables, "status_feed"))
