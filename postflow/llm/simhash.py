@@ -190,5 +190,5 @@ def deduplicated(docs: DataFrame) -> DataFrame:
     """
     groups = near_duplicates(docs.where("doc_id IS NOT NULL"))
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    kept = docs.join(first.hint("merge"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return kept.unionByName(docs.where("doc_id IS NULL"))

@@ -128,3 +128,10 @@ def test_near_duplicate_groups_never_pass_whole_through_one_machine(spark):
     edges = spark.createDataFrame([(2, 1), (3, 1)], "u long, v long")
     for larger in (True, False):
         assert not _sends_a_side_to_every_task(components._star(edges, larger))
+
+
+def test_one_document_of_each_group_is_kept_without_sending_ids_to_every_task(spark):
+    docs = spark.createDataFrame([(i, f"text number {i % 3}") for i in range(6)], "doc_id long, text string")
+    kept = simhash.deduplicated(docs)
+    assert not _sends_a_side_to_every_task(kept)
+    assert {r.doc_id for r in kept.collect()} == {0, 1, 2}
