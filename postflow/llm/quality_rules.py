@@ -26,11 +26,14 @@ from postflow.llm.hashing import BYTE_CODES, RunHashes, mix
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-#: Longest n-gram counted. Pairs need a far larger trusted sample before they help.
-MAX_ORDER = 1
-BUCKETS = 1 << 18
-#: Added to every bucket's counts, so that rare n-grams say little.
-PRIOR = 5.0
+#: Longest n-gram counted: words and pairs of neighbouring words.
+MAX_ORDER = 2
+#: For each length of n-gram: the many pairs never blur the counts of single words.
+BUCKETS_PER_ORDER = 1 << 18
+BUCKETS = MAX_ORDER * BUCKETS_PER_ORDER
+#: Added to every bucket's counts, by length of n-gram, so that rare n-grams say little.
+#: Pairs are many and rare: each needs more evidence before it counts.
+PRIORS = (5.0, 25.0)
 #: How many wrongly kept documents weigh as much as one wrongly dropped.
 DROP_COST = 3.0
 #: Labelled documents used, at most: half for the trusted counts, half for the threshold.
@@ -102,14 +105,14 @@ def ngram_buckets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
     starts, ends, first = T.runs(data, offsets, T.WORDS_AND_SIGNS)
     text_of = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
     word = RunHashes(BYTE_CODES[data]).of(starts, ends)
-    grams, hashes, owners = word, [word], [text_of]
+    size = np.uint64(BUCKETS_PER_ORDER)
+    grams, buckets, owners = word, [word % size], [text_of]
     for n in range(2, MAX_ORDER + 1):
         grams = mix(grams[:-1] * np.uint64(3) + word[n - 1 :])
         inside = text_of[: len(grams)] == text_of[n - 1 :]
-        hashes.append(grams[inside])
+        buckets.append(grams[inside] % size + np.uint64(n - 1) * size)
         owners.append(text_of[: len(grams)][inside])
-    buckets = np.concatenate(hashes) % np.uint64(BUCKETS)
-    return buckets.astype(np.int64), np.concatenate(owners)
+    return np.concatenate(buckets).astype(np.int64), np.concatenate(owners)
 
 
 def _scores(weights: np.ndarray, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -163,7 +166,8 @@ def fit(docs: DataFrame, labels: DataFrame, sample: int = LABELLED_SAMPLE) -> Qu
     raw[counted["bucket"]], good[counted["bucket"]] = counted["n_raw"], counted["n_trusted"]
     if not good.any():
         return QualityModel(np.zeros(BUCKETS, np.float32), -np.inf)
-    weights = np.log((good + PRIOR) / (good.sum() * raw / raw.sum() + PRIOR)).astype(np.float32)
+    prior = np.repeat(PRIORS, BUCKETS_PER_ORDER)
+    weights = np.log((good + prior) / (good.sum() * raw / raw.sum() + prior)).astype(np.float32)
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

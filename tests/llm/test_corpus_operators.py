@@ -147,6 +147,18 @@ def test_quality_model_separates_held_out_texts(spark):
     assert sum(i >= 150 for i in ids) > 135 and sum(i < 150 for i in ids) < 5
 
 
+def test_quality_model_tells_texts_by_their_word_order(spark):
+    pairs = [_prose(2).split() for _ in range(40)]
+    rows = []
+    for i in range(300):
+        chosen = [pairs[k] for k in _random.integers(0, len(pairs), 40)]
+        rows.append((i, " ".join(" ".join(pair if i % 2 else pair[::-1]) for pair in chosen)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2 == 1).alias("good"))
+    kept = quality_rules.judge(docs, quality_rules.fit(docs, labels)).where("kept").select("row.doc_id").collect()
+    assert len(kept) > 130 and all(r.doc_id % 2 for r in kept)
+
+
 def test_benchmark_passages_match_brute_force(docs, spark):
     items = [(1, _LEAK), (2, "One two"), (3, None), (4, "!?"), (10, _prose(12)), (1, _LEAK)]
     found = decontamination.contamination(docs, spark.createDataFrame(items, "item_id bigint, text string")).collect()
