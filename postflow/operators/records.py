Tokenise only the chosen day's messages for the dashboard

Symptom: dashboard_refresh took more CPU for each record as the topic grew, although it loads one day only.
Evidence: On 0.37 GB (3.3 million records) 124 of 130 CPU seconds went into reading and cleaning the topic. Every message was tokenised and then all but 3 % were dropped, since date and tokens came from one generator that no filter can pass. From 0.07 to 0.37 GB, CPU grew as the input to the power 1.11.
Fix: Cleaning now computes the date and the tokens in two steps, so Spark applies a filter on the date before it tokenises. Results are the same, also for the other jobs that clean records.
Effect: at 1 GB of input CPU 401 -> 310 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 36 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1279 -> 741 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 1.51 GB, longest task 64 -> 37 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 399 -> 306 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 35 -> 24 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -57,16 +57,15 @@ def parse_messages(records: DataFrame, carry: Sequence[str] = ("partition", "off
 def clean_messages(parsed: DataFrame, carry: Sequence[str] = ("partition", "offset")) -> DataFrame:
     """Reformat the date and tokenise the message of parsed records (no drop).
 
-    Both are computed behind a generator, so a later filter on them cannot
-    be pushed below and evaluate the regular expressions a second time.
+    Each is computed behind a generator of its own. A later filter on it cannot be
+    pushed below and evaluate the regular expressions a second time, but one on the
+    date is applied before the messages are tokenised.
     """
-    derived = F.struct(
-        reformat_created_at("created_at").alias("created_at"),
-        split_tokens("message").alias("cleaned_data"),
-    )
-    return parsed.select(
-        *carry, "id", "geo", "coordinates", "place", "message", F.inline(F.array(derived))
-    ).select(*carry, "created_at", "id", "geo", "coordinates", "place", "message", "cleaned_data")
+    created = F.struct(reformat_created_at("created_at").alias("created_at"))
+    tokens = F.struct(split_tokens("message").alias("cleaned_data"))
+    payload = ["id", "geo", "coordinates", "place", "message"]
+    dated = parsed.select(*carry, F.inline(F.array(created)), *payload)
+    return dated.select(*carry, "created_at", *payload, F.inline(F.array(tokens)))
 
 
 def drop_null_rows(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:

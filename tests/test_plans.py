@@ -55,6 +55,12 @@ def test_top_k_limits_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_only_messages_of_the_day_are_tokenised_for_the_dashboard(spark, sf001):
+    plan = _plan(search.dashboard_refresh(spark, sf001, "2026-03-15"))
+    tokenise, one_day = plan.index("regexp_extract_all"), plan.index("= 2026-03-15")
+    assert one_day > tokenise  # further down in the plan, so earlier in the run
+
+
 def test_key_skew_reads_the_topic_once(spark, sf001):
     assert _plan(topic.partition_key_skew(spark, sf001)).count("FileScan parquet") == 1
 

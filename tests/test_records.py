@@ -85,6 +85,20 @@ def test_clean_keeps_empty_message_with_empty_tokens(spark):
     assert reasons == {2: "bad_date", 3: "bad_json", 4: "null_value"}
 
 
+def test_cleaning_keeps_odd_rows_until_they_are_dropped(spark):
+    date = "Wed Oct 10 20:19:24 +0000 2018"
+    rows = [(1, date, "Hi there"), (1, date, "Hi there"), (2, date, None), (3, None, "no date"), (4, "Wed Feb 30 20:19:24 +0000 2018", "bad"), (5, None, None)]
+    parsed = spark.createDataFrame(rows, "id bigint, created_at string, message string").selectExpr(
+        "0 AS partition", "id AS offset", "id", "created_at", "message", "'' AS geo", "'' AS coordinates", "'' AS place"
+    )
+    cleaned = rec.clean_messages(parsed)
+    assert cleaned.columns == ["partition", "offset", *rec.CLEAN_COLUMNS]
+    got = sorted(((r.id, r.created_at, r.cleaned_data) for r in cleaned.collect()), key=repr)
+    day = "2018-10-10 20:19:24"
+    hi = (1, day, ["hi", "there"])
+    assert got == [hi, hi, (2, day, None), (3, None, ["no", "date"]), (4, None, ["bad"]), (5, None, None)]
+
+
 def test_commit_regressions_across_days(spark):
     from postflow.operators.offsets import commit_regressions
 
